@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from covisit.operators import history as H
 from covisit.operators import ranking as R
 from covisit.operators import similarity as S
-from covisit.plans.row_count_jobs import JACCARD_SCORE_SQL
+from covisit.plans.row_count_jobs import BLEND_FOLD_SQL, JACCARD_SCORE_SQL, batch_row_scores_sql
 from covisit.plans.similarity_jobs import DISTINCT_SIMILARITY_SQL, views
 from covisit.schemas import SCORES
 from covisit.sources.snapshots import SnapshotStore, state_root
@@ -74,6 +74,29 @@ SELECT * FROM j WHERE status IS NOT NULL
 
 HISTORY_REPLACE_SQL = DISTINCT_SIMILARITY_SQL
 
+# Stored history (as batch -1) followed by every landed batch, folded in order.
+REPLAY_BLENDED_HISTORY_SQL = "WITH " + batch_row_scores_sql(
+    "SELECT batch_id AS b, document_id, user_id FROM doc_views") + """,
+h AS (SELECT doc_a, doc_b, CAST(jaccard AS DOUBLE) AS jaccard FROM pair_history),
+u AS (SELECT -1 AS b, doc_a, doc_b, jaccard FROM h WHERE jaccard IS NOT NULL
+      UNION ALL SELECT b, doc_a, doc_b, jaccard FROM s)
+SELECT doc_a, doc_b, list_reduce(list(jaccard ORDER BY b), lambda a, x: (a + x) / 2) AS jaccard
+FROM u GROUP BY doc_a, doc_b
+UNION ALL
+SELECT doc_a, doc_b, jaccard FROM h
+WHERE jaccard IS NULL AND NOT EXISTS (
+  SELECT 1 FROM s WHERE s.doc_a = h.doc_a AND s.doc_b = h.doc_b)
+"""
+
+BLEND_EXACT_COMPARISON_SQL = "WITH " + batch_row_scores_sql(
+    "SELECT batch_id AS b, document_id, user_id FROM doc_views") + f""",
+bl AS ({BLEND_FOLD_SQL}),
+ex AS ({DISTINCT_SIMILARITY_SQL})
+SELECT coalesce(bl.doc_a, ex.doc_a) AS doc_a, coalesce(bl.doc_b, ex.doc_b) AS doc_b,
+       bl.jaccard AS blended, ex.jaccard AS exact
+FROM bl FULL OUTER JOIN ex ON bl.doc_a = ex.doc_a AND bl.doc_b = ex.doc_b
+"""
+
 
 def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history, scores widened to double with the same values."""

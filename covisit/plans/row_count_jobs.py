@@ -56,6 +56,43 @@ FROM r l JOIN r q ON l.user_id = q.user_id
 CANONICAL_PAIRS_SQL = COVISIT_JOIN_SQL + " WHERE l.document_id < q.document_id"
 
 
+def batch_row_scores_sql(source: str) -> str:
+    """DuckDB CTEs scoring every batch ``b`` of ``src`` separately, by row counts.
+
+    ``source`` is a query yielding ``b, document_id, user_id``; the result
+    CTE ``s`` holds ``b, doc_a, doc_b, jaccard``.
+    """
+    return f"""
+src AS ({source}),
+t AS (SELECT b, document_id, count(*) AS n FROM src WHERE document_id IS NOT NULL
+      GROUP BY b, document_id),
+m AS (SELECT b, document_id, user_id, count(*) AS m FROM src
+      WHERE document_id IS NOT NULL AND user_id IS NOT NULL GROUP BY b, document_id, user_id),
+c AS (SELECT l.b, l.document_id AS doc_a, q.document_id AS doc_b, sum(l.m * q.m) AS ic
+      FROM m l JOIN m q ON l.b = q.b AND l.user_id = q.user_id AND l.document_id < q.document_id
+      GROUP BY l.b, l.document_id, q.document_id),
+s AS (SELECT c.b, c.doc_a, c.doc_b,
+             CASE WHEN x.n + y.n - c.ic = 0 THEN CAST('inf' AS DOUBLE)
+                  ELSE CAST(c.ic AS DOUBLE) / (x.n + y.n - c.ic) END AS jaccard
+      FROM c JOIN t x ON x.b = c.b AND x.document_id = c.doc_a
+             JOIN t y ON y.b = c.b AND y.document_id = c.doc_b)
+"""
+
+
+# Ordered blend of the batch scores ``s``: h -> (h + s) / 2, batch by batch.
+BLEND_FOLD_SQL = """
+SELECT doc_a, doc_b, list_reduce(list(jaccard ORDER BY b), lambda h, x: (h + x) / 2) AS jaccard
+FROM s GROUP BY doc_a, doc_b
+"""
+
+
+# Each landed batch scored on its own by row counts.
+STREAM_BATCH_SCORES_SQL = "WITH " + batch_row_scores_sql(
+    "SELECT batch_id AS b, document_id, user_id FROM doc_views") + """
+SELECT b AS batch_id, doc_a, doc_b, jaccard FROM s
+"""
+
+
 def _reader_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per (document, reader): the co-visit join works on counts, not rows."""
     return (E.valid_views(views(spark, data_dir))

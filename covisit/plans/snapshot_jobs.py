@@ -12,51 +12,12 @@ from covisit.plans.similarity_jobs import DISTINCT_SIMILARITY_SQL, PAIR_OVERLAP_
 from covisit.plans.view_stats_jobs import SECOND_HALF_BATCH
 from covisit.schemas import SCORES
 from covisit.sources.snapshots import SnapshotStore, state_root
+from covisit.streaming.exact import ExactStateStore
 
 UPSERT_PAIR_COUNTS_SQL = PAIR_OVERLAP_COUNTS_SQL
 REBUILD_SIMILARITY_SNAPSHOT_SQL = DISTINCT_SIMILARITY_SQL
 
 
-class ExactStateStore:
-    """Exact pair-count state kept as committed snapshot versions.
-
-    Each version stores the edges it added (so the edge set is the union of
-    the ``edges`` folders up to the version), plus complete audience and
-    count tables. ``apply`` is idempotent: views already in the state add
-    no edges, so a repeated update leaves every count unchanged.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.store = SnapshotStore(spark, root)
-
-    def state(self, version: int | None = None) -> I.ExactState:
-        version = self.store.latest() if version is None else version
-        if version is None:
-            return I.empty_state(self.spark)
-        paths = [self.store.path("edges", v) for v in self.store.versions(version)]
-        edges = self.spark.read.schema(I.EDGES).parquet(*paths)
-        return I.ExactState(edges, self.store.read("audiences", version, I.AUDIENCES),
-                            self.store.read("counts", version, I.COUNTS))
-
-    def apply(self, views: DataFrame, version: int | None = None) -> int:
-        """Merge views into the latest state and commit it as ``version``."""
-        latest = self.store.latest()
-        if version is None:
-            version = 0 if latest is None else latest + 1
-        if self.store.is_committed(version):
-            return version
-        state = self.state(latest)
-        fresh = I.unseen_edges(state, views)
-        self.store.write("edges", version, fresh)
-        fresh = self.spark.read.schema(I.EDGES).parquet(self.store.path("edges", version))
-        grown, _ = I.add_edges(state, fresh)
-        self.store.write("audiences", version, grown.audiences)
-        self.store.write("counts", version, grown.counts)
-        self.store.commit(version)
-        return version
-
-
 def upsert_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored counts of the first half of the week, merged with the second half."""
     v = views(spark, data_dir)

@@ -19,10 +19,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_source(data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream and file-name filter for table ``name``.
+
+    File streams watch a folder. A table stored as a single local file is
+    streamed from its parent folder with a file-name filter; a table folder
+    is streamed as it is.
+    """
+    path = table_path(data_dir, name)
+    if "://" not in path and os.path.isfile(path):
+        return data_dir, os.path.basename(path)
+    return path, None
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a file stream: every new file becomes input of a micro-batch."""
+    folder, pattern = stream_source(data_dir, name)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(folder)
