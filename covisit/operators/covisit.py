@@ -10,9 +10,11 @@ the right side along its column. Each document pair then meets in exactly
 one grid cell, and each cell does about ``threshold**2`` work. Ordinary
 readers use a 1 x 1 grid, which is the plain join.
 
-The hot-reader table has at most ``rows / threshold`` entries. No broadcast
-hint is given: adaptive execution broadcasts it when its measured size is
-below the broadcast threshold and falls back to a shuffled join otherwise.
+Hot readers are counted before the join is planned (one aggregation over
+the reader column). With none, the join is the plain equi-join and adds no
+shuffle. The hot-reader table has at most ``rows / threshold`` entries; it is
+broadcast only when its counted size is at most ``MAX_BROADCAST_HOT_READERS``
+rows and joined by a shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from pyspark.sql import functions as F
 
 from covisit.settings import HOT_READER_DOCUMENTS
 
+# Largest hot-reader table that is broadcast (rows of a few ids and an int).
+MAX_BROADCAST_HOT_READERS = 1_000_000
+
 
 def _grid_cells(left: DataFrame, right: DataFrame, keys: list[str],
                 threshold: int) -> DataFrame:
@@ -58,8 +63,15 @@ def reader_pairs(left: DataFrame, right: DataFrame | None = None, *,
 
     lhs, rhs = side(left, "a"), side(right, "b")
     join_keys = list(keys)
+    cells = None
     if hot_threshold is not None:
         cells = _grid_cells(left, right, keys, hot_threshold)
+        hot = cells.count()
+        if hot == 0:
+            cells = None
+        elif hot <= MAX_BROADCAST_HOT_READERS:
+            cells = F.broadcast(cells)
+    if cells is not None:
         span = F.coalesce(F.col("_cells"), F.lit(1))
         lhs = (lhs.join(cells, keys, "left")
                .withColumn("_row", F.pmod(F.xxhash64("doc_a"), span).cast("int"))

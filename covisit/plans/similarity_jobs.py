@@ -67,6 +67,15 @@ FROM b GROUP BY document_id
 """
 
 
+# Pairs per tenth of the score range: bucket 1 holds (0, 0.1], bucket 10 (0.9, 1].
+SCORE_HISTOGRAM_SQL = f"""
+WITH s AS ({DISTINCT_SIMILARITY_SQL})
+SELECT CAST(greatest(1, ceil(jaccard * 10)) AS INTEGER) AS bucket,
+       count(*) AS pairs, min(jaccard) AS min_jaccard, max(jaccard) AS max_jaccard
+FROM s GROUP BY 1
+"""
+
+
 def views(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "doc_views").select("batch_id", "document_id", "user_id")
 
@@ -94,3 +103,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_neighbour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree and best score of every document in the similarity graph."""
     return S.neighbour_degrees(S.distinct_similarity(views(spark, data_dir)))
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs per tenth of the score range, to watch the score distribution drift."""
+    scores = S.distinct_similarity(views(spark, data_dir))
+    bucket = F.greatest(F.lit(1), F.ceil(F.col("jaccard") * 10)).cast("int")
+    return scores.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.min("jaccard").alias("min_jaccard"),
+        F.max("jaccard").alias("max_jaccard"))
