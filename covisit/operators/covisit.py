@@ -31,11 +31,14 @@ MAX_BROADCAST_HOT_READERS = 1_000_000
 
 
 def _grid_cells(left: DataFrame, right: DataFrame, keys: list[str],
-                threshold: int) -> DataFrame:
+                threshold: int, reader_rows: DataFrame | None) -> DataFrame:
     """Per hot reader (and key group), the side length of its join grid."""
-    rows = left.select(*keys)
-    if right is not left:
-        rows = rows.unionByName(right.select(*keys))
+    if reader_rows is not None:
+        rows = reader_rows.select(*keys)
+    else:
+        rows = left.select(*keys)
+        if right is not left:
+            rows = rows.unionByName(right.select(*keys))
     sizes = rows.groupBy(*keys).count()
     return (sizes.where(F.col("count") > threshold)
             .select(*keys, F.ceil(F.col("count") / threshold).cast("int").alias("_cells")))
@@ -45,7 +48,8 @@ def reader_pairs(left: DataFrame, right: DataFrame | None = None, *,
                  by: Sequence[str] = (), user_col: str = "user_id",
                  doc_col: str = "document_id", carry: Sequence[str] = (),
                  relation: str | None = "<", keep_user: bool = False,
-                 hot_threshold: int | None = HOT_READER_DOCUMENTS) -> DataFrame:
+                 hot_threshold: int | None = HOT_READER_DOCUMENTS,
+                 reader_rows: DataFrame | None = None) -> DataFrame:
     """Join ``left`` and ``right`` on the reader (and ``by``), pairing their documents.
 
     Output columns: ``by``, optionally the reader, ``doc_a`` (from ``left``),
@@ -53,6 +57,11 @@ def reader_pairs(left: DataFrame, right: DataFrame | None = None, *,
     ``<name>_b``. ``relation`` filters the pair: ``"<"`` keeps one
     orientation without self pairs, ``"!="`` drops self pairs, ``None`` keeps
     everything. ``hot_threshold=None`` turns the grid split off.
+
+    ``reader_rows`` (raw rows with the key and reader columns) lets the hot
+    readers be found from the input before its deduplication: per-reader row
+    counts bound the document counts from above and are computed with a
+    map-side partial aggregation, without repeating the dedup shuffle.
     """
     right = left if right is None else right
     keys = [*by, user_col]
@@ -65,7 +74,7 @@ def reader_pairs(left: DataFrame, right: DataFrame | None = None, *,
     join_keys = list(keys)
     cells = None
     if hot_threshold is not None:
-        cells = _grid_cells(left, right, keys, hot_threshold)
+        cells = _grid_cells(left, right, keys, hot_threshold, reader_rows)
         hot = cells.count()
         if hot == 0:
             cells = None

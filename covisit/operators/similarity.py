@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from covisit.functions.scoring import jaccard_ratio
 from covisit.operators.covisit import reader_pairs
-from covisit.operators.edges import distinct_edges
+from covisit.operators.edges import distinct_edges, valid_views
 from covisit.settings import HOT_READER_DOCUMENTS
 
 
@@ -34,9 +34,11 @@ def audiences(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def pair_overlaps(edges: DataFrame, by: Sequence[str] = (),
-                  hot_threshold: int | None = HOT_READER_DOCUMENTS) -> DataFrame:
+                  hot_threshold: int | None = HOT_READER_DOCUMENTS,
+                  reader_rows: DataFrame | None = None) -> DataFrame:
     """Common readers of every co-viewed pair ``doc_a < doc_b``, from distinct edges."""
-    pairs = reader_pairs(edges, by=by, relation="<", hot_threshold=hot_threshold)
+    pairs = reader_pairs(edges, by=by, relation="<", hot_threshold=hot_threshold,
+                         reader_rows=reader_rows)
     return pairs.groupBy(*by, "doc_a", "doc_b").agg(F.count(F.lit(1)).alias("in_common"))
 
 
@@ -51,10 +53,11 @@ def attach_totals(pairs: DataFrame, totals: DataFrame, total_col: str,
     return pairs
 
 
-def overlap_counts(edges: DataFrame, hot_threshold: int | None = HOT_READER_DOCUMENTS
-                   ) -> DataFrame:
+def overlap_counts(edges: DataFrame, hot_threshold: int | None = HOT_READER_DOCUMENTS,
+                   reader_rows: DataFrame | None = None) -> DataFrame:
     """Audience sizes, overlap and union of every co-viewed pair."""
-    counted = attach_totals(pair_overlaps(edges, hot_threshold=hot_threshold),
+    counted = attach_totals(pair_overlaps(edges, hot_threshold=hot_threshold,
+                                          reader_rows=reader_rows),
                             audiences(edges), "viewers",
                             names=("audience_a", "audience_b"))
     return counted.select(
@@ -70,7 +73,8 @@ def scores_from_overlaps(counts: DataFrame) -> DataFrame:
 def distinct_similarity(views: DataFrame,
                         hot_threshold: int | None = HOT_READER_DOCUMENTS) -> DataFrame:
     """Unique-reader Jaccard of every co-viewed pair: ``doc_a, doc_b, jaccard``."""
-    return scores_from_overlaps(overlap_counts(distinct_edges(views), hot_threshold))
+    return scores_from_overlaps(overlap_counts(distinct_edges(views), hot_threshold,
+                                               reader_rows=valid_views(views)))
 
 
 def row_pair_counts(views: DataFrame, by: Sequence[str] = (),
@@ -81,7 +85,8 @@ def row_pair_counts(views: DataFrame, by: Sequence[str] = (),
     per_reader = (rows.where(F.col("user_id").isNotNull())
                   .groupBy(*by, "document_id", "user_id").agg(F.count(F.lit(1)).alias("m")))
     pairs = reader_pairs(per_reader, by=by, carry=["m"], relation="<",
-                         hot_threshold=hot_threshold)
+                         hot_threshold=hot_threshold,
+                         reader_rows=rows.where(F.col("user_id").isNotNull()))
     common = pairs.groupBy(*by, "doc_a", "doc_b").agg(
         F.sum(F.col("m_a") * F.col("m_b")).alias("in_common"))
     counted = attach_totals(common, totals, "total", by)
