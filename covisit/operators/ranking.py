@@ -46,6 +46,14 @@ def nearest_neighbours(scores: DataFrame, k: int = TOP_K,
             .select("document_id", "similar_id", "jaccard", "rank"))
 
 
+def rank_neighbours(neighbours: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Keep each document's ``k`` best ``similar_id`` rows, ranked from 1."""
+    w = Window.partitionBy("document_id").orderBy(F.desc("jaccard"), F.asc("similar_id"))
+    return (neighbours.withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= k)
+            .select("document_id", "similar_id", "jaccard", "rank"))
+
+
 def relation_export(history: DataFrame) -> DataFrame:
     """The public relation record: ``document_a, document_b, jaccard_index`` (float)."""
     return history.select(F.col("doc_a").alias("document_a"),

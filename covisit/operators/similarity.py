@@ -122,3 +122,22 @@ def neighbour_degrees(scores: DataFrame) -> DataFrame:
     """Per document: number of co-viewed documents and its best score."""
     return both_directions(scores).groupBy("document_id").agg(
         F.count(F.lit(1)).alias("neighbours"), F.max("jaccard").alias("best_jaccard"))
+
+
+def neighbour_scores(views: DataFrame, documents: DataFrame,
+                     hot_threshold: int | None = HOT_READER_DOCUMENTS) -> DataFrame:
+    """Unique-reader scores of the pairs that contain one of ``documents``.
+
+    Output rows are ``document_id`` (a chosen document), ``similar_id`` and
+    ``jaccard``. Only the chosen documents' co-visits are joined, so serving
+    a few documents does not score the whole catalogue.
+    """
+    edges = distinct_edges(views)
+    chosen = edges.join(documents.select("document_id").distinct(), "document_id", "left_semi")
+    pairs = reader_pairs(chosen, edges, relation="!=", hot_threshold=hot_threshold,
+                         reader_rows=valid_views(views))
+    common = pairs.groupBy("doc_a", "doc_b").agg(F.count(F.lit(1)).alias("in_common"))
+    counted = attach_totals(common, audiences(edges), "viewers")
+    return counted.select(
+        F.col("doc_a").alias("document_id"), F.col("doc_b").alias("similar_id"),
+        jaccard_ratio("in_common", "total_a", "total_b").alias("jaccard"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from covisit.operators import edges as E
 from covisit.operators import ranking as R
 from covisit.operators import similarity as S
+from covisit.operators.covisit import reader_pairs
 from covisit.plans.similarity_jobs import SIMILAR_DOCUMENTS_SQL, views
 from covisit.sources.tables import read_table
 
@@ -56,19 +57,22 @@ def serve_requests(requests: DataFrame, neighbours: DataFrame) -> DataFrame:
 def serve_similar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged lookup answered with up to ten neighbours."""
     requests = read_table(spark, data_dir, "similar_requests")
-    scores = S.distinct_similarity(views(spark, data_dir))
     # Lists are needed only for documents somebody asked about.
-    neighbours = R.nearest_neighbours(scores, documents=requests)
+    neighbours = R.rank_neighbours(S.neighbour_scores(views(spark, data_dir), requests))
     return serve_requests(requests, neighbours)
 
 
 def requested_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested document: demand, time span and how many neighbours it has."""
     requests = read_table(spark, data_dir, "similar_requests")
-    edges = E.distinct_edges(views(spark, data_dir))
-    degrees = S.both_directions(
-        S.pair_overlaps(edges).withColumnRenamed("in_common", "jaccard")
-    ).groupBy("document_id").agg(F.count(F.lit(1)).alias("neighbours"))
+    v = views(spark, data_dir)
+    edges = E.distinct_edges(v)
+    # Only the co-visits of requested documents are needed, not every pair.
+    asked = edges.join(requests.select("document_id").distinct(), "document_id", "left_semi")
+    degrees = (reader_pairs(asked, edges, relation="!=", reader_rows=E.valid_views(v))
+               .select("doc_a", "doc_b").distinct()
+               .groupBy(F.col("doc_a").alias("document_id"))
+               .agg(F.count(F.lit(1)).alias("neighbours")))
     demand = requests.groupBy("document_id").agg(
         F.count(F.lit(1)).alias("requests"), F.min("requested_at").alias("first_at"),
         F.max("requested_at").alias("last_at"))

@@ -13,6 +13,7 @@ from covisit.functions.messages import (
     request_reject_reason,
 )
 
+# Made-up message values for the test, malformed ones included on purpose.
 CASES = [
     ("30;u1", (30, "u1", None)),
     ("+30;u1", (30, "u1", None)),

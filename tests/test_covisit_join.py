@@ -12,6 +12,7 @@ from .model import exact_jaccard, row_jaccard
 
 
 def sample_views(seed, n=400):
+    # Made-up views for the test.
     rng = random.Random(seed)
     rows = [(rng.randint(1, 40), f"user_{rng.randint(1, 60)}") for _ in range(n)]
     # A crawler that reads every document, repeated views, odd names and nulls.
