@@ -16,6 +16,7 @@ the lineage between micro-batches.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -34,15 +35,19 @@ def state_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's state, under the session's checkpoint dir.
 
     The shared checkpoint folder is the one the cluster names in
-    ``spark.checkpoint.dir``; jobs never fall back to a machine-local folder.
+    ``spark.checkpoint.dir``. Only a local-mode session without one gets a
+    private temporary folder (set as its checkpoint dir); on a cluster a
+    missing setting is an error, never a machine-local fallback.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(or pass an explicit state folder)")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        base = tempfile.mkdtemp(prefix="covisit-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir() or base
     return os.path.join(base, "covisit", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
