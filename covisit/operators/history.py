@@ -55,18 +55,23 @@ def blend_history(history: DataFrame, scores: DataFrame) -> DataFrame:
     return both.select("doc_a", "doc_b", blended.alias("jaccard"))
 
 
-def fold_history(history: DataFrame, batch_scores: DataFrame, order_col: str) -> DataFrame:
+def fold_history(history: DataFrame | None, batch_scores: DataFrame,
+                 order_col: str) -> DataFrame:
     """Blend many batches into the history in ``order_col`` order.
 
     ``batch_scores`` holds ``order_col, doc_a, doc_b, jaccard``. Each pair
     starts from its stored score (absent or NULL: the first batch score
     wins) and takes ``(acc + s) / 2`` for every later batch it occurs in.
+    ``history=None`` starts from an empty history without joining one.
     """
     per_pair = batch_scores.groupBy("doc_a", "doc_b").agg(
         F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"),
                                              F.col("jaccard").alias("s")))).alias("seq"))
-    h = as_history(history).withColumnRenamed("jaccard", "old")
-    both = h.join(per_pair, ["doc_a", "doc_b"], "full_outer")
+    if history is None:
+        both = per_pair.withColumn("old", F.lit(None).cast("double"))
+    else:
+        h = as_history(history).withColumnRenamed("jaccard", "old")
+        both = h.join(per_pair, ["doc_a", "doc_b"], "full_outer")
     folded = F.aggregate(
         F.coalesce(F.col("seq"), F.array().cast("array<struct<o:long,s:double>>")),
         F.col("old"),

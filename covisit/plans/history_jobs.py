@@ -203,7 +203,7 @@ def replay_blended_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_exact_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blended (as coded, batch by batch) against exact unique-reader scores."""
     v = views(spark, data_dir)
-    blended = H.fold_history(H.empty_history(spark), S.row_scores(v, by=["batch_id"]),
+    blended = H.fold_history(None, S.row_scores(v, by=["batch_id"]),
                              "batch_id").withColumnRenamed("jaccard", "blended")
     exact = S.distinct_similarity(v).withColumnRenamed("jaccard", "exact")
     return blended.join(exact, ["doc_a", "doc_b"], "full_outer").select(
