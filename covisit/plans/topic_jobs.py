@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covisit.operators import similarity as S
 from covisit.operators import topic as T
@@ -138,6 +139,10 @@ FROM p WHERE prev > msg_ts
 """
 
 
+_DECODED_SCHEMA = ("partition INT, offset BIGINT, document_id BIGINT, user_id STRING, "
+                   "value STRING, reason STRING")
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "view_messages")
 
@@ -148,12 +153,41 @@ def ingest_view_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     The views and the quarantine are written as one snapshot and the views
     are read back from it.
     """
-    records = T.unique_records(messages(spark, data_dir))
     store = SnapshotStore(spark, state_root(spark, "ingest"))
-    store.write("views", 0, T.accepted_views(records).drop("msg_ts"))
-    store.write("quarantine", 0, T.rejected_records(records))
-    store.commit(0)
-    return spark.read.parquet(store.path("views", 0))
+    return ingested_views(spark, store, ingest_records(messages(spark, data_dir), store))
+
+
+def ingest_records(raw: DataFrame, store: SnapshotStore) -> int:
+    """Decode a dump of topic records into a new committed version; returns the version.
+
+    Each record counts once. Views and quarantined records are the two
+    ``outcome`` partitions of one write.
+    """
+    latest = store.latest()
+    version = 0 if latest is None else latest + 1
+    records = T.decode_records(T.unique_records(raw))
+    # One pass over the dump: views and quarantine are the two partitions of
+    # one write, instead of two reads and two deduplication shuffles.
+    outcome = F.when(F.col("reason").isNull(), F.lit("view")).otherwise(F.lit("quarantine"))
+    (records.select("partition", "offset", "document_id", "user_id", "value", "reason",
+                    outcome.alias("outcome"))
+     .write.mode("overwrite").partitionBy("outcome").parquet(store.path("decoded", version)))
+    store.commit(version)
+    return version
+
+
+def ingested_views(spark: SparkSession, store: SnapshotStore, version: int) -> DataFrame:
+    """Typed views of a committed ingest: ``partition, offset, document_id, user_id``."""
+    return (spark.read.schema(_DECODED_SCHEMA)
+            .parquet(store.path("decoded", version) + "/outcome=view")
+            .select("partition", "offset", "document_id", "user_id"))
+
+
+def ingest_quarantine(spark: SparkSession, store: SnapshotStore, version: int) -> DataFrame:
+    """Quarantined records of a committed ingest: ``partition, offset, value, reason``."""
+    return (spark.read.schema(_DECODED_SCHEMA)
+            .parquet(store.path("decoded", version) + "/outcome=quarantine")
+            .select("partition", "offset", "value", "reason"))
 
 
 def ingest_views(spark: SparkSession, data_dir: str) -> DataFrame:

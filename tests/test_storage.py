@@ -61,3 +61,19 @@ def test_publish_rerun_writes_no_message_twice(spark, data_root):
     twice = publish_jobs.publish(spark, accepted, refused, root).count()
     assert once == twice == accepted.count()
     assert refused.count() + accepted.count() == requests.count()
+
+
+def test_ingest_writes_views_and_quarantine_in_one_pass(spark, data_root):
+    from covisit.plans import topic_jobs
+    from covisit.sources.snapshots import SnapshotStore
+
+    folder = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(os.path.join(folder, "view_messages.parquet"))
+    store = SnapshotStore(spark, state_root(spark, "test-ingest-batch"))
+    version = topic_jobs.ingest_records(raw, store)
+    views = topic_jobs.ingested_views(spark, store, version)
+    quarantine = topic_jobs.ingest_quarantine(spark, store, version)
+    expected = topic_jobs.rejected_view_messages(spark, folder)
+    assert sorted(map(tuple, quarantine.collect())) == sorted(map(tuple, expected.collect()))
+    records = raw.dropDuplicates(["topic", "partition", "offset"]).count()
+    assert views.count() + quarantine.count() == records
