@@ -44,3 +44,12 @@ def approx_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("document_id").orderBy(F.desc("approx_jaccard"), F.asc("similar_id"))
     return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= TOP_K)
             .select("document_id", "similar_id", "approx_jaccard", "rank"))
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = (
+    "approx_document_audience",
+    "approx_pair_similarity",
+    "approx_top_similar_pairs",
+    "approx_similar_documents",
+)

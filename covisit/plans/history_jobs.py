@@ -208,3 +208,19 @@ def blend_exact_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     exact = S.distinct_similarity(v).withColumnRenamed("jaccard", "exact")
     return blended.join(exact, ["doc_a", "doc_b"], "full_outer").select(
         "doc_a", "doc_b", "blended", "exact")
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = (
+    "history_scan",
+    "history_union",
+    "history_blend",
+    "process_batch",
+    "relation_export",
+    "least_similar_pairs",
+    "validate_history",
+    "history_diff",
+    "history_replace",
+    "replay_blended_history",
+    "blend_exact_comparison",
+)

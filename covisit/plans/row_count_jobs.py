@@ -131,3 +131,13 @@ def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-counting Jaccard of every co-visited pair, out-of-range values kept."""
     return S.row_scores(views(spark, data_dir))
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = (
+    "covisit_join",
+    "canonical_pairs",
+    "document_view_totals",
+    "pair_counts",
+    "jaccard_score",
+)

@@ -97,3 +97,11 @@ def unanswered_similar_requests(spark: SparkSession, data_dir: str) -> DataFrame
             .select("request_id", "document_id",
                     F.when(F.col("widest").isNull(), F.lit("unknown_document"))
                     .otherwise(F.lit("no_common_viewer")).alias("reason")))
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = (
+    "serve_similar_requests",
+    "requested_document_counts",
+    "unanswered_similar_requests",
+)

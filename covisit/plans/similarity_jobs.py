@@ -112,3 +112,14 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.groupBy(bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("pairs"), F.min("jaccard").alias("min_jaccard"),
         F.max("jaccard").alias("max_jaccard"))
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = (
+    "distinct_similarity",
+    "top_similar_pairs",
+    "pair_overlap_counts",
+    "similar_documents",
+    "document_neighbour_counts",
+    "score_histogram",
+)

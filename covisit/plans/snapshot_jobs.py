@@ -51,3 +51,10 @@ def rebuild_similarity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
     scores = S.distinct_similarity(views(spark, data_dir))
     store = write_similarity_snapshot(spark, scores, state_root(spark, "similarity"))
     return store.read_latest("scores", SCORES)
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = (
+    "upsert_pair_counts",
+    "rebuild_similarity_snapshot",
+)

@@ -255,3 +255,17 @@ SELECT CAST(row_number() OVER (ORDER BY jaccard ASC NULLS FIRST, doc_a, doc_b) A
          AS rank, doc_a, doc_b, jaccard
 FROM fo ORDER BY jaccard ASC NULLS FIRST, doc_a, doc_b LIMIT 10
 """
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = (
+    "ingest_view_messages",
+    "ingest_views",
+    "rejected_view_messages",
+    "reject_reason_counts",
+    "restart_replay_scores",
+    "duplicate_offsets",
+    "offset_gaps",
+    "partition_end_offsets",
+    "out_of_order_messages",
+)

@@ -138,3 +138,16 @@ def isolated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("document_id")
             .agg(F.count(F.lit(1)).alias("viewers"), F.max("documents").alias("widest"))
             .where(F.col("widest") == 1).select("document_id", "viewers"))
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS = (
+    "document_audience",
+    "user_document_counts",
+    "heavy_viewers",
+    "candidate_pair_volume",
+    "batch_view_stats",
+    "distinct_view_edges",
+    "new_view_edges",
+    "isolated_documents",
+)
