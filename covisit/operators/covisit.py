@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from covisit.settings import HOT_READER_DOCUMENTS
 
-# Largest hot-reader table that is broadcast (rows of a few ids and an int).
-MAX_BROADCAST_HOT_READERS = 1_000_000
+# Largest hot-reader table that is broadcast (about 100 bytes a row, so ~20 MB).
+MAX_BROADCAST_HOT_READERS = 200_000
 
 
 def _grid_cells(left: DataFrame, right: DataFrame, keys: list[str],

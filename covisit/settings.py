@@ -15,5 +15,6 @@ SEPARATOR = ";"
 TOP_K = 10
 
 # A reader with more distinct documents than this is split over a grid of
-# join tasks in the co-visit self-join (see operators.covisit).
-HOT_READER_DOCUMENTS = 20_000
+# join tasks in the co-visit self-join (see operators.covisit); one grid cell
+# then pairs at most 5,000 x 5,000 documents.
+HOT_READER_DOCUMENTS = 5_000
