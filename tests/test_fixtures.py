@@ -1,4 +1,4 @@
-"""The scoring, blending and ranking cases of the original tests, plus repeat-view and null cases."""
+"""Scoring, blending and ranking on small hand-made views, with repeat-view and null cases."""
 
 import math
 
@@ -12,8 +12,9 @@ from covisit.plans.history_jobs import process_views
 
 from .conftest import as_set, views_df
 
-F1 = [(30, "u1"), (40, "u1")]
-F2 = [(30, "u1"), (30, "u2"), (40, "u1"), (40, "u3")]
+# Made-up views for the tests.
+SHARED_BY_ONE = [(30, "u1"), (40, "u1")]
+ONE_OF_THREE = [(30, "u1"), (30, "u2"), (40, "u1"), (40, "u3")]
 
 
 def scores(df):
@@ -22,13 +23,13 @@ def scores(df):
 
 @pytest.mark.parametrize("distinct", [True, False])
 def test_one_shared_reader_scores_one(spark, distinct):
-    out = scores(S.similarity(views_df(spark, F1), distinct=distinct))
+    out = scores(S.similarity(views_df(spark, SHARED_BY_ONE), distinct=distinct))
     assert out == {(30, 40): 1.0}
 
 
 @pytest.mark.parametrize("distinct", [True, False])
 def test_one_of_three_readers_shared(spark, distinct):
-    out = scores(S.similarity(views_df(spark, F2), distinct=distinct))
+    out = scores(S.similarity(views_df(spark, ONE_OF_THREE), distinct=distinct))
     assert out.keys() == {(30, 40)}
     assert out[(30, 40)] == pytest.approx(1 / 3, abs=1e-12)
 
@@ -36,7 +37,7 @@ def test_one_of_three_readers_shared(spark, distinct):
 def test_blend_with_history_given_in_relation_schema(spark):
     history = spark.createDataFrame([(30, 40, 0.8)],
                                     "documentA BIGINT, documentB BIGINT, jaccardIndex FLOAT")
-    out = scores(process_views(views_df(spark, F2), history))
+    out = scores(process_views(views_df(spark, ONE_OF_THREE), history))
     # (0.8 as stored in single precision + 1/3) / 2
     assert out[(30, 40)] == pytest.approx((0.800000011920929 + 1 / 3) / 2, abs=1e-12)
     assert round(out[(30, 40)], 2) == 0.57
@@ -58,7 +59,7 @@ def test_co_visit_across_two_batches(spark):
 
 
 def test_smoothing_and_carry_over(spark):
-    batches = [F1, F2, [(30, "u4"), (40, "u5")], F2]
+    batches = [SHARED_BY_ONE, ONE_OF_THREE, [(30, "u4"), (40, "u5")], ONE_OF_THREE]
     rows = [(b, d, u) for b, views in enumerate(batches) for d, u in views]
     v = views_df(spark, rows, with_batch=True)
     blended = H.fold_history(H.empty_history(spark), S.row_scores(v, by=["batch_id"]), "batch_id")
@@ -70,11 +71,11 @@ def test_smoothing_and_carry_over(spark):
                                  "batch_id"))[(30, 40)] == pytest.approx(2 / 3)
 
 
-F7 = [(1, "u1"), (2, "u1"), (3, "u1"), (1, "u2"), (2, "u2"), (2, "u3"), (4, "u3"), (3, "u4")]
+RANKING_VIEWS = [(1, "u1"), (2, "u1"), (3, "u1"), (1, "u2"), (2, "u2"), (2, "u3"), (4, "u3"), (3, "u4")]
 
 
 def test_ranking_and_ties(spark):
-    s = S.distinct_similarity(views_df(spark, F7))
+    s = S.distinct_similarity(views_df(spark, RANKING_VIEWS))
     got = scores(s)
     assert got == pytest.approx({(1, 2): 2 / 3, (1, 3): 1 / 3, (2, 4): 1 / 3, (2, 3): 1 / 4})
     top = [(r["rank"], r["doc_a"], r["doc_b"]) for r in R.top_pairs(s, 2).collect()]
