@@ -233,7 +233,7 @@ def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _blended_windows_sql() -> str:
-    from covisit.plans.row_count_jobs import BLEND_FOLD_SQL, batch_row_scores_sql
+    from covisit.plans.row_count_jobs import batch_row_scores_sql
 
     windows = batch_row_scores_sql(
         "SELECT CAST(floor(epoch_us(msg_ts) / 15000000) AS BIGINT) AS b, document_id, user_id "
