@@ -58,46 +58,44 @@ class SnapshotStore:
         self.spark = spark
         self.root = root
         self.commits_path = os.path.join(root, "_commits")
+        self._log: dict[int, dict[str, str]] | None = None
 
     def path(self, table: str, version: int) -> str:
         return os.path.join(self.root, table, f"v={version}")
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path)
-        except AnalysisException:
-            return None
+    def _commit_log(self) -> dict[int, dict[str, str]]:
+        """Committed versions and their metadata (one small row per version).
+
+        Read once per store object and extended by its own commits: each
+        root has a single writer, and readers open their own store.
+        """
+        if self._log is None:
+            try:
+                rows = (self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path)
+                        .select("version", "meta").collect())
+            except AnalysisException:
+                rows = []
+            self._log = {int(r["version"]): dict(r["meta"] or {}) for r in rows}
+        return self._log
+
+    def refresh(self) -> None:
+        """Forget the cached commit log (to see versions committed by another writer)."""
+        self._log = None
 
     def latest(self, before: int | None = None) -> int | None:
         """Newest committed version, optionally only among versions below ``before``."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        if before is not None:
-            commits = commits.where(F.col("version") < before)
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        found = [v for v in self._commit_log() if before is None or v < before]
+        return max(found) if found else None
 
     def versions(self, upto: int | None = None) -> list[int]:
         """Committed versions in ascending order, optionally only up to ``upto``."""
-        commits = self._commits()
-        if commits is None:
-            return []
-        if upto is not None:
-            commits = commits.where(F.col("version") <= upto)
-        return sorted({int(r["version"]) for r in commits.select("version").collect()})
+        return sorted(v for v in self._commit_log() if upto is None or v <= upto)
 
     def meta(self, version: int) -> dict[str, str]:
-        commits = self._commits()
-        if commits is None:
-            return {}
-        row = commits.where(F.col("version") == version).select("meta").first()
-        return dict(row["meta"]) if row and row["meta"] else {}
+        return dict(self._commit_log().get(version, {}))
 
     def is_committed(self, version: int) -> bool:
-        commits = self._commits()
-        return commits is not None and not commits.where(
-            F.col("version") == version).isEmpty()
+        return version in self._commit_log()
 
     def write(self, table: str, version: int, df: DataFrame) -> None:
         """Write (or rewrite) one table of a version that is not yet committed."""
@@ -105,10 +103,11 @@ class SnapshotStore:
 
     def commit(self, version: int, meta: dict[str, str] | None = None) -> None:
         """Publish a version once all of its tables are written."""
-        row = [(version, None, {k: str(v) for k, v in (meta or {}).items()})]
-        (self.spark.createDataFrame(row, _COMMIT_SCHEMA)
+        text = {k: str(v) for k, v in (meta or {}).items()}
+        (self.spark.createDataFrame([(version, None, text)], _COMMIT_SCHEMA)
          .withColumn("committed_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(self.commits_path))
+        self._commit_log()[version] = text
 
     def read(self, table: str, version: int, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table, version))
