@@ -39,15 +39,21 @@ def state_root(spark: SparkSession, name: str) -> str:
     private temporary folder (set as its checkpoint dir); on a cluster a
     missing setting is an error, never a machine-local fallback.
     """
-    base = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        context = None
+    base = context.getCheckpointDir() if context is not None else None
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        master = context.master if context is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         base = tempfile.mkdtemp(prefix="covisit-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
+        if context is not None:
+            context.setCheckpointDir(base)
+            base = context.getCheckpointDir() or base
     return os.path.join(base, "covisit", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
