@@ -40,10 +40,7 @@ def nearest_neighbours(scores: DataFrame, k: int = TOP_K,
     if documents is not None:
         both = both.join(documents.select("document_id").distinct(), "document_id",
                          "left_semi")
-    w = Window.partitionBy("document_id").orderBy(F.desc("jaccard"), F.asc("similar_id"))
-    return (both.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k)
-            .select("document_id", "similar_id", "jaccard", "rank"))
+    return rank_neighbours(both, k)
 
 
 def rank_neighbours(neighbours: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covisit.operators import ranking as R
+from covisit.operators import similarity as S
 from covisit.operators import sketches as K
 from covisit.plans.similarity_jobs import views
 from covisit.settings import TOP_K
@@ -13,6 +15,12 @@ from covisit.settings import TOP_K
 STRONG_PAIR = 0.3
 
 
+def _estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates under the exact scores' column name, for the shared rankers."""
+    return K.approx_pair_scores(views(spark, data_dir)).withColumnRenamed(
+        "approx_jaccard", "jaccard")
+
+
 def approx_document_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct readers per document (HLL sketch)."""
     return K.approx_audience(views(spark, data_dir))
@@ -26,24 +34,15 @@ def approx_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs with the highest estimated similarity."""
-    scores = K.approx_pair_scores(views(spark, data_dir))
-    order = [F.desc("approx_jaccard"), F.asc("doc_a"), F.asc("doc_b")]
-    best = scores.orderBy(*order).limit(TOP_K)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
-                       "doc_a", "doc_b", "approx_jaccard")
+    return R.top_pairs(_estimates(spark, data_dir), TOP_K).withColumnRenamed(
+        "jaccard", "approx_jaccard")
 
 
 def approx_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ten neighbours with the highest estimated similarity."""
-    scores = K.approx_pair_scores(views(spark, data_dir))
-    both = scores.select(F.inline(F.array(
-        F.struct(F.col("doc_a").alias("document_id"), F.col("doc_b").alias("similar_id"),
-                 "approx_jaccard"),
-        F.struct(F.col("doc_b").alias("document_id"), F.col("doc_a").alias("similar_id"),
-                 "approx_jaccard"))))
-    w = Window.partitionBy("document_id").orderBy(F.desc("approx_jaccard"), F.asc("similar_id"))
-    return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= TOP_K)
-            .select("document_id", "similar_id", "approx_jaccard", "rank"))
+    ranked = R.rank_neighbours(S.both_directions(_estimates(spark, data_dir)), TOP_K)
+    return ranked.select("document_id", "similar_id", F.col("jaccard").alias("approx_jaccard"),
+                         "rank")
 
 
 # Jobs of this module that take (spark, data_dir).
