@@ -86,13 +86,6 @@ FROM s GROUP BY doc_a, doc_b
 """
 
 
-# Each landed batch scored on its own by row counts.
-STREAM_BATCH_SCORES_SQL = "WITH " + batch_row_scores_sql(
-    "SELECT batch_id AS b, document_id, user_id FROM doc_views") + """
-SELECT b AS batch_id, doc_a, doc_b, jaccard FROM s
-"""
-
-
 def _reader_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per (document, reader): the co-visit join works on counts, not rows."""
     return (E.valid_views(views(spark, data_dir))

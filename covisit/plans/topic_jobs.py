@@ -10,9 +10,10 @@ from covisit.operators import topic as T
 from covisit.sources.snapshots import SnapshotStore, state_root
 from covisit.sources.tables import read_table
 
-# Decoding rules shared by the SQL below: the document field is the text
-# before the first ';', the reader field the text up to the next one.
-_DECODED = """
+# Decoded topic records, each once: a CTE prefix shared by the topic queries'
+# SQL. The document field is the text before the first ';', the reader field
+# the text up to the next one.
+DECODED_RECORDS_SQL = """
 WITH rec AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset") AS k
                  FROM view_messages) WHERE k = 1),
@@ -32,15 +33,15 @@ r AS (
   FROM d)
 """
 
-INGEST_VIEW_MESSAGES_SQL = _DECODED + """
+INGEST_VIEW_MESSAGES_SQL = DECODED_RECORDS_SQL + """
 SELECT "partition", "offset", doc AS document_id, reader AS user_id FROM r WHERE reason IS NULL
 """
 
-REJECTED_VIEW_MESSAGES_SQL = _DECODED + """
+REJECTED_VIEW_MESSAGES_SQL = DECODED_RECORDS_SQL + """
 SELECT "partition", "offset", value, reason FROM r WHERE reason IS NOT NULL
 """
 
-REJECT_REASON_COUNTS_SQL = _DECODED + """
+REJECT_REASON_COUNTS_SQL = DECODED_RECORDS_SQL + """
 SELECT reason, count(*) AS records FROM r WHERE reason IS NOT NULL GROUP BY reason
 """
 
@@ -54,7 +55,7 @@ d AS (SELECT CASE WHEN regexp_full_match(doc_txt, '[+-]?[0-9]+')
 SELECT document_id, user_id FROM d WHERE document_id IS NOT NULL AND user_id <> ''
 """
 
-RESTART_REPLAY_SCORES_SQL = _DECODED + """,
+RESTART_REPLAY_SCORES_SQL = DECODED_RECORDS_SQL + """,
 v AS (SELECT doc AS document_id, reader AS user_id FROM r WHERE reason IS NULL),
 t AS (SELECT document_id, count(*) AS n FROM v GROUP BY document_id),
 m AS (SELECT document_id, user_id, count(*) AS m FROM v GROUP BY document_id, user_id),
@@ -67,46 +68,6 @@ SELECT c.doc_a, c.doc_b,
 FROM c JOIN t x ON x.document_id = c.doc_a JOIN t y ON y.document_id = c.doc_b
 """
 
-# Accepted topic records, each once, as views.
-_TOPIC_VIEWS = """,
-tv AS (SELECT doc AS document_id, reader AS user_id, msg_ts FROM r WHERE reason IS NULL)
-"""
-
-STREAM_VIEW_SOURCE_SQL = """
-SELECT topic, "partition", "offset", msg_ts, key, value FROM (
-  SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset") AS k
-  FROM view_messages) WHERE k = 1
-"""
-
-STREAM_INGEST_VIEW_MESSAGES_SQL = INGEST_VIEW_MESSAGES_SQL
-
-# Exact unique-reader scores over every accepted topic record.
-STREAM_EXACT_SIMILARITY_SQL = _DECODED + _TOPIC_VIEWS + """,
-e AS (SELECT DISTINCT document_id, user_id FROM tv),
-aud AS (SELECT document_id, count(*) AS n FROM e GROUP BY document_id),
-common AS (
-  SELECT l.document_id AS doc_a, q.document_id AS doc_b, count(*) AS in_common
-  FROM e l JOIN e q ON l.user_id = q.user_id AND l.document_id < q.document_id
-  GROUP BY 1, 2),
-sc AS (SELECT c.doc_a, c.doc_b, CAST(c.in_common AS DOUBLE) / (x.n + y.n - c.in_common) AS jaccard
-       FROM common c JOIN aud x ON x.document_id = c.doc_a JOIN aud y ON y.document_id = c.doc_b)
-"""
-
-STREAM_EXACT_TOP_PAIRS_SQL = STREAM_EXACT_SIMILARITY_SQL + """
-SELECT CAST(row_number() OVER (ORDER BY jaccard DESC, doc_a, doc_b) AS INTEGER) AS rank,
-       doc_a, doc_b, jaccard FROM sc ORDER BY jaccard DESC, doc_a, doc_b LIMIT 10
-"""
-
-STREAM_SIMILAR_DOCUMENTS_SQL = STREAM_EXACT_SIMILARITY_SQL + """,
-bo AS (SELECT doc_a AS document_id, doc_b AS similar_id, jaccard FROM sc
-       UNION ALL SELECT doc_b, doc_a, jaccard FROM sc),
-rk AS (SELECT *, row_number() OVER (PARTITION BY document_id
-                                    ORDER BY jaccard DESC, similar_id) AS rank FROM bo)
-SELECT document_id, similar_id, jaccard, CAST(rank AS INTEGER) AS rank FROM rk WHERE rank <= 10
-"""
-
-STREAM_EXACT_SIMILARITY_SQL += "SELECT doc_a, doc_b, jaccard FROM sc"
-
 DUPLICATE_OFFSETS_SQL = """
 SELECT topic, "partition", "offset", count(*) AS copies FROM view_messages
 GROUP BY topic, "partition", "offset" HAVING count(*) > 1
@@ -232,31 +193,6 @@ def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-def _blended_windows_sql() -> str:
-    from covisit.plans.row_count_jobs import batch_row_scores_sql
-
-    windows = batch_row_scores_sql(
-        "SELECT CAST(floor(epoch_us(msg_ts) / 15000000) AS BIGINT) AS b, document_id, user_id "
-        "FROM tv")
-    return _DECODED + _TOPIC_VIEWS + "," + windows + "\n"
-
-
-# Every accepted record folded in 15-second windows of its timestamp, in order.
-STREAM_BLENDED_HISTORY_SQL = _blended_windows_sql() + """
-SELECT doc_a, doc_b, list_reduce(list(jaccard ORDER BY b), lambda h, x: (h + x) / 2) AS jaccard
-FROM s GROUP BY doc_a, doc_b
-"""
-
-STREAM_TOP_PAIRS_SQL = _blended_windows_sql() + """,
-fo AS (SELECT doc_a, doc_b,
-              list_reduce(list(jaccard ORDER BY b), lambda h, x: (h + x) / 2) AS jaccard
-       FROM s GROUP BY doc_a, doc_b)
-SELECT CAST(row_number() OVER (ORDER BY jaccard ASC NULLS FIRST, doc_a, doc_b) AS INTEGER)
-         AS rank, doc_a, doc_b, jaccard
-FROM fo ORDER BY jaccard ASC NULLS FIRST, doc_a, doc_b LIMIT 10
-"""
-
-
 # Jobs of this module that take (spark, data_dir).
 JOBS = (
     "ingest_view_messages",
