@@ -59,3 +59,12 @@ def test_scores_ignore_repeats_and_order(spark):
     b = S.distinct_similarity(views_df(spark, shuffled)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert all(0 < r["jaccard"] <= 1 for r in a)
+
+
+def test_grid_split_with_batch_key(spark):
+    rows = [(b, d, u) for b in range(3) for (d, u) in sample_views(10 + b, n=150)]
+    v = views_df(spark, rows, with_batch=True)
+    split = S.row_scores(v, by=["batch_id"], hot_threshold=3).collect()
+    plain = S.row_scores(v, by=["batch_id"], hot_threshold=None).collect()
+    assert sorted(map(tuple, split)) == sorted(map(tuple, plain))
+    assert len(split) > 0
