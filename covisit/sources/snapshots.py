@@ -8,6 +8,16 @@ and a failed write leaves the previous version as the current one. Writing
 a version again overwrites its folders, which makes a retried micro-batch
 idempotent.
 
+The commit log grows by one small file per version, so a stream on a short
+trigger would leave thousands of files for every restart to read. Commit
+rows therefore go to ``_commits/epoch=<version // LOG_EPOCH>``, and when the
+first version of a new epoch is committed the whole log before that epoch
+is written as one file to ``_commit_summary/upto=<epoch>``. A reader lists
+both folders (file names only), then reads the newest summary and the commit
+files of its epoch and later ones: a bounded number of files, however long
+the stream has run. A summary is a single file, so it is either complete or
+absent; a writer that stopped before writing it writes it on its next commit.
+
 Only Spark's own readers and writers touch storage, so the same code runs on
 a local folder, HDFS or an object store. Reading back from files also cuts
 the lineage between micro-batches.
@@ -16,6 +26,7 @@ the lineage between micro-batches.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -24,6 +35,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Versions per commit-log folder; a summary of all earlier epochs is written per epoch.
+LOG_EPOCH = 256
+_EPOCH = re.compile(r"/epoch=(\d+)/")
+_UPTO = re.compile(r"/upto=(\d+)/")
+
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
@@ -64,11 +80,20 @@ class SnapshotStore:
         self.spark = spark
         self.root = root
         self.commits_path = os.path.join(root, "_commits")
+        self.summary_path = os.path.join(root, "_commit_summary")
         self._log: dict[int, dict[str, str]] | None = None
+        self._summary_upto = 0
 
     def path(self, table: str, version: int) -> str:
         return os.path.join(self.root, table, f"v={version}")
 
+    def _files(self, folder: str) -> list[str]:
+        """Data files under ``folder`` (a listing only; no file is opened)."""
+        try:
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(folder).inputFiles()
+        except AnalysisException:
+            return []
+
     def _commit_log(self) -> dict[int, dict[str, str]]:
         """Committed versions and their metadata (one small row per version).
 
@@ -76,12 +101,23 @@ class SnapshotStore:
         root has a single writer, and readers open their own store.
         """
         if self._log is None:
-            try:
-                rows = (self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path)
+            summaries = {}
+            for f in self._files(self.summary_path):
+                found = _UPTO.search(f)
+                if found:
+                    summaries.setdefault(int(found.group(1)), []).append(f)
+            upto = max(summaries, default=0)
+            files = list(summaries.get(upto, []))
+            for f in self._files(self.commits_path):
+                found = _EPOCH.search(f)
+                if found is None or int(found.group(1)) >= upto:
+                    files.append(f)
+            rows = []
+            if files:
+                rows = (self.spark.read.schema(_COMMIT_SCHEMA).parquet(*files)
                         .select("version", "meta").collect())
-            except AnalysisException:
-                rows = []
             self._log = {int(r["version"]): dict(r["meta"] or {}) for r in rows}
+            self._summary_upto = upto
         return self._log
 
     def refresh(self) -> None:
@@ -110,10 +146,25 @@ class SnapshotStore:
     def commit(self, version: int, meta: dict[str, str] | None = None) -> None:
         """Publish a version once all of its tables are written."""
         text = {k: str(v) for k, v in (meta or {}).items()}
+        log = self._commit_log()
+        epoch = version // LOG_EPOCH
         (self.spark.createDataFrame([(version, None, text)], _COMMIT_SCHEMA)
          .withColumn("committed_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").parquet(self.commits_path))
-        self._commit_log()[version] = text
+         .coalesce(1).write.mode("append")
+         .parquet(os.path.join(self.commits_path, f"epoch={epoch}")))
+        log[version] = text
+        if epoch > self._summary_upto:
+            self._write_summary(epoch)
+
+    def _write_summary(self, epoch: int) -> None:
+        """Write every committed version before ``epoch`` as one file."""
+        rows = [(v, None, m) for v, m in sorted(self._commit_log().items())
+                if v < epoch * LOG_EPOCH]
+        (self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
+         .withColumn("committed_at", F.current_timestamp())
+         .coalesce(1).write.mode("overwrite")
+         .parquet(os.path.join(self.summary_path, f"upto={epoch}")))
+        self._summary_upto = epoch
 
     def read(self, table: str, version: int, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table, version))

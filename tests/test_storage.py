@@ -9,7 +9,8 @@ from covisit.functions.messages import decode_document, decode_reader
 from covisit.plans import publish_jobs, snapshot_jobs
 from covisit.plans.history_jobs import HistoryTable
 from covisit.schemas import SCORES
-from covisit.sources.snapshots import state_root
+from covisit.sources import snapshots
+from covisit.sources.snapshots import SnapshotStore, state_root
 
 
 def test_replace_overwrites_and_failed_write_keeps_previous(spark):
@@ -25,6 +26,27 @@ def test_replace_overwrites_and_failed_write_keeps_previous(spark):
     assert [tuple(r) for r in table.current().collect()] == [(5, 6, 1.0)]
 
 
+def test_commit_log_summaries_bound_the_files_read(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "LOG_EPOCH", 3)
+    root = state_root(spark, "test-commit-log")
+    writer = SnapshotStore(spark, root)
+    for version in range(11):
+        writer.commit(version, {"n": version})
+    # Epochs 0..3 hold the commit rows; summaries were written on entering epochs 1, 2, 3.
+    reader = SnapshotStore(spark, root)
+    assert reader.versions() == list(range(11))
+    assert reader.meta(7) == {"n": "7"}
+    assert reader._summary_upto == 3
+    summary = spark.read.parquet(os.path.join(root, "_commit_summary", "upto=3"))
+    assert summary.inputFiles() and len(summary.inputFiles()) == 1
+    assert sorted(r["version"] for r in summary.collect()) == list(range(9))
+    # A writer that stopped before its summary writes it with its next commit.
+    reopened = SnapshotStore(spark, root)
+    reopened._summary_upto = 2
+    reopened.commit(11)
+    assert SnapshotStore(spark, root).versions() == list(range(12))
+
+
 def test_snapshot_tables_appear_together(spark, data_root):
     scores = spark.createDataFrame([(1, 2, 0.5), (1, 3, 1.0), (2, 3, 0.25)], SCORES)
     root = state_root(spark, "test-snapshot")
