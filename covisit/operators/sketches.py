@@ -13,6 +13,17 @@ documents estimates the Jaccard score; it is exact when both audiences are
 smaller than ``k``. Candidate pairs are documents whose sketches share a
 hash, found with the same grid-split join as the exact co-visit join but
 over at most ``k`` entries per document instead of whole audiences.
+
+*Strong pairs*: to list only pairs above a score, candidates come from
+MinHash banding instead (locality-sensitive hashing). Every reader gets
+``bands * rows`` seeded hashes; per document and hash seed the smallest one
+is kept, which matches between two documents with probability equal to
+their Jaccard score ``J``. A band joins ``rows`` of these minima into one
+key, and documents that share a key in any band are candidates, so a pair
+becomes a candidate with probability ``1 - (1 - J**rows)**bands``. With 40
+bands of 2 that is 0.999 at ``J = 0.4``, 0.98 at 0.3, 0.33 at 0.1 and 0.016
+at 0.02: weakly related pairs, the bulk of all co-visits, are mostly never
+formed. Candidates are then scored with the bottom-k sketches as above.
 """
 
 from __future__ import annotations
@@ -28,6 +39,9 @@ SKETCH_SIZE = 512
 # HLL precision (log2 of buckets): relative standard error about 1.6%/sqrt(2**(lg-10)).
 HLL_LG_K = 14
 _NO_LIMIT = (1 << 63) - 1
+# MinHash banding for strong pairs: number of bands and minima per band.
+BANDS = 40
+ROWS_PER_BAND = 2
 
 
 def approx_audience(views: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -46,17 +60,18 @@ def minhash_sketches(views: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
     return hashed.withColumn("_r", rank).where(F.col("_r") <= k).drop("_r")
 
 
-def approx_pair_scores(views: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
-    """Estimated Jaccard of every candidate pair: ``doc_a, doc_b, approx_jaccard``."""
-    entries = minhash_sketches(views, k)
+def _sketch_arrays(entries: DataFrame, k: int) -> DataFrame:
+    """Per document: its sorted sketch and ``tau``, its ``k``-th hash or no limit."""
     arrays = entries.groupBy("document_id").agg(
         F.array_sort(F.collect_list("h")).alias("sketch"))
-    arrays = arrays.select(
+    return arrays.select(
         "document_id", "sketch",
         F.when(F.size("sketch") >= k, F.element_at("sketch", -1))
         .otherwise(F.lit(_NO_LIMIT)).alias("tau"))
-    candidates = (reader_pairs(entries, user_col="h", relation="<")
-                  .select("doc_a", "doc_b").distinct())
+
+
+def _estimate(candidates: DataFrame, arrays: DataFrame) -> DataFrame:
+    """Jaccard estimate of each ``doc_a, doc_b`` candidate from both sketches."""
     for end in ("a", "b"):
         side = arrays.select(F.col("document_id").alias(f"doc_{end}"),
                              F.col("sketch").alias(f"s_{end}"), F.col("tau").alias(f"t_{end}"))
@@ -68,3 +83,47 @@ def approx_pair_scores(views: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
     union = F.size(below_a) + F.size(below_b) - both
     return candidates.select("doc_a", "doc_b",
                              (both.cast("double") / union.cast("double")).alias("approx_jaccard"))
+
+
+def approx_pair_scores(views: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
+    """Estimated Jaccard of every candidate pair: ``doc_a, doc_b, approx_jaccard``."""
+    entries = minhash_sketches(views, k)
+    candidates = (reader_pairs(entries, user_col="h", relation="<")
+                  .select("doc_a", "doc_b").distinct())
+    return _estimate(candidates, _sketch_arrays(entries, k))
+
+
+def band_keys(views: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
+    """Per document and band, one key of its ``rows`` reader-hash minima: ``band, key, document_id``.
+
+    Each view row is expanded to one row per band carrying that band's
+    ``rows`` seeded hashes of the reader; the minima are taken by a grouped
+    ``min`` with map-side partial aggregation, so repeats cost nothing and
+    the shuffle carries about ``bands`` rows per document and partition.
+    """
+    reader = F.xxhash64("user_id")
+    hashed = (valid_views(views)
+              .select("document_id", reader.alias("u"),
+                      F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")))
+    seeded = [F.xxhash64("u", F.col("band") * rows + j).alias(f"m{j}") for j in range(rows)]
+    minima = (hashed.select("document_id", "band", *seeded)
+              .groupBy("document_id", "band")
+              .agg(*[F.min(f"m{j}").alias(f"m{j}") for j in range(rows)]))
+    return minima.select("band", F.xxhash64("band", *[f"m{j}" for j in range(rows)]).alias("key"),
+                         "document_id")
+
+
+def approx_strong_pairs(views: DataFrame, k: int = SKETCH_SIZE, bands: int = BANDS,
+                        rows: int = ROWS_PER_BAND) -> DataFrame:
+    """Estimated Jaccard of the pairs that share a MinHash band: ``doc_a, doc_b, approx_jaccard``.
+
+    Documents with a common band key are paired by the same grid-split join
+    as the co-visit join (a key shared by very many documents is spread over
+    a grid of tasks), one pair is kept however many bands it shares, and the
+    survivors are estimated from the bottom-k sketches.
+    """
+    keys = band_keys(views, bands, rows)
+    candidates = (reader_pairs(keys, by=["band"], user_col="key", relation="<")
+                  .select("doc_a", "doc_b").distinct())
+    entries = minhash_sketches(views, k)
+    return _estimate(candidates, _sketch_arrays(entries, k))

@@ -67,3 +67,36 @@ def test_large_audiences_are_sampled_accurately(spark):
     got = {(r[0], r[1]): r[2] for r in K.approx_pair_scores(views_df(spark, rows), k=256).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) <= 0.1 for k in want)
+
+
+def test_banding_finds_strong_pairs_and_skips_weak_ones(spark):
+    # Made-up audiences: documents 1-4 share most readers, 10-40 share one reader each.
+    rows = [(d, f"core-{i}") for d in (1, 2, 3, 4) for i in range(20)]
+    rows += [(d, f"own-{d}-{i}") for d in (1, 2, 3, 4) for i in range(3)]
+    rows += [(d, f"single-{d}-{i}") for d in range(10, 41) for i in range(30)]
+    rows += [(d, "shared") for d in range(10, 41)]
+    rows += [(1, "core-0"), (None, "core-1"), (2, None)]
+    want = exact_jaccard([r for r in rows if r[0] is not None and r[1] is not None])
+    got = {(r[0], r[1]): r[2] for r in K.approx_strong_pairs(views_df(spark, rows)).collect()}
+    strong = {p for p, v in want.items() if v >= 0.4}
+    assert strong == {(a, b) for a in (1, 2, 3, 4) for b in (1, 2, 3, 4) if a < b}
+    assert strong <= got.keys()
+    assert all(abs(got[p] - want[p]) <= 0.1 for p in got)
+    # 465 weak pairs (score 1/61) share a reader; banding forms only a few of them.
+    weak = [p for p in want if p[0] >= 10]
+    assert len(weak) == 465
+    assert sum(p in got for p in weak) < 0.1 * len(weak)
+
+
+def test_weak_catalogue_top_list_falls_back_to_all_pairs(spark, tmp_path):
+    # Made-up views where no pair scores above 1/4, so the banded list cannot be trusted.
+    rows = [(d, f"r{d}-{i}") for d in range(1, 13) for i in range(3)]
+    rows += [(d, f"link-{d}") for d in range(1, 13)] + [(d + 1, f"link-{d}") for d in range(1, 12)]
+    folder = tmp_path / "weak"
+    batches = [(0, d, u) for d, u in rows]
+    views_df(spark, batches, with_batch=True).write.parquet(str(folder / "doc_views.parquet"))
+    want = exact_jaccard(rows)
+    s10 = sorted(want.values(), reverse=True)[9]
+    top = approx_jobs.approx_top_similar_pairs(spark, str(folder)).collect()
+    assert [r["rank"] for r in top] == list(range(1, 11))
+    assert all(want[(r[1], r[2])] >= s10 - 0.1 for r in top)
