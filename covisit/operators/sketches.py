@@ -125,5 +125,8 @@ def approx_strong_pairs(views: DataFrame, k: int = SKETCH_SIZE, bands: int = BAN
     keys = band_keys(views, bands, rows)
     candidates = (reader_pairs(keys, by=["band"], user_col="key", relation="<")
                   .select("doc_a", "doc_b").distinct())
-    entries = minhash_sketches(views, k)
+    # Sketches only for documents in some candidate pair.
+    paired = (candidates.select(F.col("doc_a").alias("document_id"))
+              .union(candidates.select("doc_b")).distinct())
+    entries = minhash_sketches(views.join(paired, "document_id", "left_semi"), k)
     return _estimate(candidates, _sketch_arrays(entries, k))
