@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from covisit.operators.covisit import reader_pairs
 from covisit.operators.edges import valid_views
+from covisit.sources.snapshots import checkpoint_base
 
 # Default sketch size: estimates have a standard error of at most 0.5 / sqrt(k).
 SKETCH_SIZE = 512
@@ -125,6 +126,9 @@ def approx_strong_pairs(views: DataFrame, k: int = SKETCH_SIZE, bands: int = BAN
     keys = band_keys(views, bands, rows)
     candidates = (reader_pairs(keys, by=["band"], user_col="key", relation="<")
                   .select("doc_a", "doc_b").distinct())
+    # Used three times below: computed once and kept in the checkpoint folder.
+    checkpoint_base(views.sparkSession)
+    candidates = candidates.checkpoint()
     # Sketches only for documents in some candidate pair.
     paired = (candidates.select(F.col("doc_a").alias("document_id"))
               .union(candidates.select("doc_b")).distinct())

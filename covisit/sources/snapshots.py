@@ -47,8 +47,8 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
-def state_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's state, under the session's checkpoint dir.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
 
     The shared checkpoint folder is the one the cluster names in
     ``spark.checkpoint.dir``. Only a local-mode session without one gets a
@@ -62,6 +62,8 @@ def state_root(spark: SparkSession, name: str) -> str:
     base = context.getCheckpointDir() if context is not None else None
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
+        if base and context is not None:
+            context.setCheckpointDir(base)
     if not base:
         master = context.master if context is not None else spark.conf.get("spark.master", "")
         if not master.startswith("local"):
@@ -70,7 +72,12 @@ def state_root(spark: SparkSession, name: str) -> str:
         if context is not None:
             context.setCheckpointDir(base)
             base = context.getCheckpointDir() or base
-    return os.path.join(base, "covisit", f"{name}-{uuid.uuid4().hex[:12]}")
+    return base
+
+
+def state_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's state, under the session's checkpoint folder."""
+    return os.path.join(checkpoint_base(spark), "covisit", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 class SnapshotStore:
