@@ -9,7 +9,8 @@ Documents come in batches. Each gets its own array, sorted by suffix, which is m
 the arrays of earlier batches for suffixes that they share; two arrays of equal rank
 merge into one of the next, so n batches leave about log n arrays. Shared suffixes
 are then extended: an anchor stands for a cell, the text of all windows that chose it. Cells
-that recur are repeats as a whole; in the others each window is compared by its hash.
+that recur are repeats as a whole; in the others each window is compared by its hash, if the half of it
+that holds the anchor's longer side recurs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from covisit.llm.storage import read_corpus, stored, text_digest
 
 LENGTH = 400
 DEPTH = 32
+# A window with at least so many bytes before its anchor holds all of them, any other window the bytes behind it.
+HALF = (LENGTH - DEPTH) // 2
 BATCHES = 3
 # Bytes hashed at once in a task.
 _BLOCK = 1 << 20
@@ -77,8 +80,9 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 def anchors(data: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchors of all windows of ``data`` that start where ``valid`` is set.
 
-    Returns (anchor, first, last, cell): the anchor's place, the first and last window
-    that chose it, and a hash of the text of all these windows.
+    Returns (anchor, first, last, cell, halves): the anchor's place, the first and last window
+    that chose it, a hash of the text of all these windows, and two short hashes in one number: of the
+    HALF bytes before the anchor and of those behind it, zero where no window needs them.
     """
     hashes = _Hashes(data)
     at = np.arange(len(data) - DEPTH + 1)
@@ -92,7 +96,11 @@ def anchors(data: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, ...]:
     last = starts[np.append(np.flatnonzero(new)[1:] - 1, len(starts) - 1)] if len(starts) else starts
     anchor = chosen[new]
     shape = ((anchor - first) << 20 | (last - first)).astype(np.uint64)
-    return anchor, first, last, _mixed(hashes.of(first, last + LENGTH) ^ _mixed(shape + np.uint64(1)))
+    cell = _mixed(hashes.of(first, last + LENGTH) ^ _mixed(shape + np.uint64(1)))
+    before, behind = first <= anchor - HALF, last > anchor - HALF
+    left = np.where(before, hashes.of(np.where(before, anchor - HALF, 0), anchor + DEPTH), np.uint64(0))
+    right = np.where(behind, hashes.of(anchor, np.where(behind, anchor + HALF + DEPTH, anchor)), np.uint64(0))
+    return anchor, first, last, cell, left >> np.uint64(32) << np.uint64(32) | right >> np.uint64(32)
 
 
 def _blocks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -122,7 +130,7 @@ def _joined(pieces):
             np.array([o for o, _, _ in pieces]), np.stack([starts[:-1], [a for _, a, _ in pieces]]))
 
 
-_ARRAY = "suffix binary, digest binary, first int, last int, cell bigint"
+_ARRAY = "suffix binary, digest binary, first int, last int, lead int, cell bigint, halves bigint"
 
 
 def suffix_array(texts: DataFrame) -> DataFrame:
@@ -133,7 +141,7 @@ def suffix_array(texts: DataFrame) -> DataFrame:
             digests = batch.column(0).to_numpy(zero_copy_only=False)
             data_of = [t or b"" for t in batch.column(1).to_pylist()]
             for data, valid, owner, (start, offset) in _blocks(data_of):
-                anchor, first, last, cell = anchors(data, valid)
+                anchor, first, last, cell, halves = anchors(data, valid)
                 piece = np.searchsorted(start, first, "right") - 1
                 shift = (offset - start)[piece]
                 suffixes = np.lib.stride_tricks.sliding_window_view(data, DEPTH)[anchor]
@@ -141,8 +149,9 @@ def suffix_array(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.Array.from_buffers(pa.binary(), len(anchor), [None, ends, pa.py_buffer(suffixes.tobytes())]),
                     pa.array(digests[owner[piece]], pa.binary()), pa.array(first + shift, pa.int32()),
-                    pa.array(last + shift, pa.int32()), pa.array(cell.view(np.int64))],
-                    names=["suffix", "digest", "first", "last", "cell"])
+                    pa.array(last + shift, pa.int32()), pa.array(anchor - first, pa.int32()),
+                    pa.array(cell.view(np.int64)), pa.array(halves.view(np.int64))],
+                    names=["suffix", "digest", "first", "last", "lead", "cell", "halves"])
 
     return texts.select("digest", F.col("text").cast("binary")).mapInArrow(scan, _ARRAY)
 
@@ -172,7 +181,7 @@ class SuffixIndex:
             self.levels.append((rank + 1, self._sorted(a.union(b))))
 
     def repeated_cells(self) -> DataFrame:
-        """Distinct cells at shared suffixes, with one of their places and their number ``n``."""
+        """All cells at suffixes that occur more than once."""
         shared = self.shared[0]
         for more in self.shared[1:]:
             shared = shared.union(more)
@@ -183,22 +192,34 @@ class SuffixIndex:
         return cells
 
 
+def _stretches(cells: DataFrame) -> DataFrame:
+    """Windows of ``cells`` that may recur in another cell: (no, digest, first, last, single)."""
+    left, right = F.shiftrightunsigned("halves", 32), F.col("halves").bitwiseAND(F.lit(0xFFFFFFFF))
+    shared = lambda half: (half != 0) & (F.count("*").over(Window.partitionBy("suffix", half)) > 1)
+    anchor = F.col("place.first") + F.col("lead")
+    middle = anchor - HALF
+    ranges = F.array(
+        F.when(F.col("in_left"), F.struct(F.col("place.first").alias("first"), F.least("place.last", middle).alias("last"))),
+        F.when(F.col("in_right"), F.struct(F.greatest("place.first", middle + 1).alias("first"), F.col("place.last").alias("last"))))
+    return stored(cells.withColumn("in_left", shared(left)).withColumn("in_right", shared(right))
+                  .select("place.digest", (F.col("n") == 1).alias("single"), F.explode(F.array_compact(ranges)).alias("r"))
+                  .select(F.monotonically_increasing_id().alias("no"), "digest", "r.first", "r.last", "single"), "stretches")
+
+
 def _window_hashes(texts: DataFrame) -> DataFrame:
-    """Hash of every window of the cells of ``texts(digest, text, cells)``."""
+    """Hash of every window of ``texts(text, stretches)``; its place is 512 no + its number in the stretch."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for digest, text, cells in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for cell in cells:
-                    piece = np.frombuffer(text, np.uint8)[cell["first"]:cell["last"] + LENGTH]
+            for text, stretches in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                data = np.frombuffer(text, np.uint8)
+                for part in stretches:
+                    piece = data[part["first"]:part["last"] + LENGTH]
                     at = np.arange(len(piece) - LENGTH + 1)
-                    window = _Hashes(piece).of(at, at + LENGTH).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(window), pa.array([digest] * len(at), pa.binary()),
-                        pa.array(at + cell["first"], pa.int32()), pa.array(np.full(len(at), cell["n"] == 1))],
-                        names=["window", "digest", "first", "single"])
+                    yield pa.RecordBatch.from_arrays([pa.array(_Hashes(piece).of(at, at + LENGTH).view(np.int64)),
+                                                      pa.array(at + 512 * part["no"])], names=["window", "place"])
 
-    return texts.mapInArrow(scan, "window bigint, digest binary, first int, single boolean")
+    return texts.mapInArrow(scan, "window bigint, place bigint")
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -225,18 +246,20 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
         index.add(texts.where(F.pmod(F.xxhash64("digest"), F.lit(batches)) == batch))
     places = stored(index.repeated_cells(), "places")
     cells = places.groupBy("suffix", "cell").agg(
-        F.count("*").alias("n"), F.min(F.struct("digest", "first", "last")).alias("place"))
-    cells = stored(cells.withColumn("kinds", F.count("*").over(Window.partitionBy("suffix"))), "cells")
+        F.count("*").alias("n"), F.min(F.struct("digest", "first", "last")).alias("place"),
+        F.first("lead").alias("lead"), F.first("halves").alias("halves"))
+    cells = stored(cells, "cells")
     whole = places.join(cells.where("n > 1").select("suffix", "cell"), ["suffix", "cell"], "left_semi")
-    # A suffix with one kind of cell only has nothing left to compare.
-    open_cells = (cells.where("kinds > 1").select("place.*", "n").groupBy("digest")
-                  .agg(F.collect_list(F.struct("first", "last", "n")).alias("cells")))
-    needed = stored(whole.select("digest").union(open_cells.select("digest")).distinct(), "texts-with-repeats")
+    stretches = _stretches(cells)
+    by_text = stretches.groupBy("digest").agg(F.collect_list(F.struct("no", "first", "last")).alias("stretches"))
+    needed = stored(whole.select("digest").union(stretches.select("digest")).distinct(), "texts-with-repeats")
     bodies = stored(texts.join(needed, "digest", "left_semi").select("digest", F.col("text").cast("binary").alias("text"))
                     .dropDuplicates(["digest"]), "texts")
-    windows = _window_hashes(bodies.join(open_cells, "digest").select("digest", "text", "cells"))
-    repeated = (windows.withColumn("n", F.count("*").over(Window.partitionBy("window")))
-                .where("n > 1 and single").select("digest", "first", F.col("first").alias("last")))
+    windows = _window_hashes(bodies.join(by_text, "digest").select("text", "stretches"))
+    repeated = (windows.withColumn("n", F.count("*").over(Window.partitionBy("window"))).where("n > 1")
+                .select(F.shiftright("place", 9).alias("no"), F.col("place").bitwiseAND(F.lit(511)).cast("int").alias("at"))
+                .join(stretches.where("single").select("no", "digest", "first"), "no")
+                .select("digest", (F.col("first") + F.col("at")).alias("first")).withColumn("last", F.col("first")))
     spans = (whole.select("digest", "first", "last").union(repeated).distinct().groupBy("digest")
              .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     cut = F.pandas_udf(_cut, "n_removed bigint, n_spans bigint, kept binary")
