@@ -10,22 +10,22 @@ left to right, the ids are read off backwards from the end of the word.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pandas as pd
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covisit.llm.memory import Recent
 from covisit.llm.storage import read_corpus
 
 SPACE = "▁"
-# Words whose ids a task remembers in each of two generations.
-MAX_WORDS = 250_000
 
 
 class PieceEncoder:
@@ -40,26 +40,26 @@ class PieceEncoder:
                    or self.library.is_unused(i) or self.library.is_byte(i)}
         self.id_of = {p: i for i, p in enumerate(self.piece) if i not in special}
         self.byte_id = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.together: dict[int, bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.together = Recent(self._compatible, 1_000_000)
+        self.words = Recent(self.word)
         self.split = self._word_pattern().findall
+        self.letters = {p for p in self.id_of if len(p) == 1}
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.id_of.items():
             if self._merge(piece) == [i]:  # other pieces never appear in a result
                 self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
 
-    def _word_pattern(self) -> regex.Pattern:
+    def _word_pattern(self) -> re.Pattern:
         """Cuts a text where no piece can span: before spaces, around line ends that are
         no pieces, and between a letter and a sign that no piece has after a letter."""
         inner = {b for p in self.id_of for a, b in zip(p, p[1:], strict=False) if a.isalpha()}
         if SPACE in inner:
-            return regex.compile(".+", regex.DOTALL)
+            return re.compile(".+", re.DOTALL)
         signs = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in inner)
-        after = f"{SPACE}?\\p{{L}}+(?=[{regex.escape(signs, special_only=False)}])|" if signs else ""
         line = "" if any("\n" in p for p in self.id_of) else "\n"
-        return regex.compile(f"{after}{SPACE}*[^{SPACE}{line}]+|{SPACE}+" + ("|\n+" if line else ""))
+        return re.compile(f"{SPACE}?[^\\W\\d_]++(?=[{re.escape(signs)}{SPACE}{line}]|\\Z)"
+                          f"|{SPACE}*[^{SPACE}{line}]+|{SPACE}+" + ("|\n+" if line else ""))
 
     def _merge(self, text: str) -> list[int]:
         """Ids of a short text by merging the best-scored neighbours, leftmost first."""
@@ -72,25 +72,21 @@ class PieceEncoder:
             at = -best[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _compatible(self, left: int, right: int) -> bool:
-        """Whether BPE leaves the two pieces side by side; remembered in ``together``."""
-        if len(self.together) > 4 * MAX_WORDS:
-            self.together.clear()
-        found = self._merge(self.piece[left] + self.piece[right]) == [left, right]
-        self.together[left << 32 | right] = found
-        return found
+    def _compatible(self, pair: int) -> bool:
+        """Whether BPE leaves two pieces side by side; ``pair`` is left << 32 | right."""
+        left, right = pair >> 32, pair & 0xFFFFFFFF
+        return self._merge(self.piece[left] + self.piece[right]) == [left, right]
 
     def _known(self, text: str) -> list[int]:
         """Ids of a text whose characters are all in the vocabulary."""
         last = [-1] * (len(text) + 1)
-        together = self.together.get
+        together = self.together
         for end, (length, i) in self.automaton.iter(text):
             end += 1
             if last[end] < 0:
                 if end > length:
                     left = last[end - length]
-                    fits = left >= 0 and together(left << 32 | i)
-                    if not (self._compatible(left, i) if fits is None else fits):
+                    if left < 0 or not together[left << 32 | i]:
                         continue
                 last[end] = i
         ids, at = [], len(text)
@@ -101,31 +97,23 @@ class PieceEncoder:
 
     def word(self, word: str) -> tuple[int, ...]:
         """Ids of one word with its leading spaces; unknown characters become their bytes."""
-        ids: list[int] = []
         if word.startswith(SPACE * 2):
             # Runs of spaces are pieces of equal score, which only their order of merging decides.
             spaces = len(word) - len(word.lstrip(SPACE))
             return tuple(self.library.encode(word.replace(SPACE, " ")[1:])) if spaces else ()
-        start = 0
+        if self.letters.issuperset(word):
+            return tuple(self._known(word))
+        ids, start = [], 0
         for at, char in enumerate(word):
-            if char not in self.id_of:
+            if char not in self.letters:
                 ids += self._known(word[start:at]) + [self.byte_id[b] for b in char.encode()]
                 start = at + 1
         return tuple(ids + self._known(word[start:]))
 
     def encode(self, text: str) -> list[int]:
         """All ids of ``text``, without begin or end ids."""
-        ids: list[int] = []
-        words = self.words
-        for word in self.split(self.library.normalize(text)):
-            found = words.get(word)
-            if found is None:
-                if len(words) >= MAX_WORDS:
-                    self.older, self.words = words, {}
-                    words = self.words
-                found = words[word] = self.older.get(word) or self.word(word)
-            ids += found
-        return ids
+        words = self.split(self.library.normalize(text))
+        return list(chain.from_iterable(map(self.words.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)

@@ -26,22 +26,21 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from covisit.llm.memory import Recent
 from covisit.llm.storage import read_corpus, stored
 from covisit.sources.snapshots import state_root
 
 # Bytes of text that go into one file, about.
 FILE_BYTES = 32 << 20
-MAX_WORDS = 250_000
 _HEAD, _CRC, _BODY = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<Bq")
-# How byte-level BPE splits texts before merging.
-_BYTE_LEVEL = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# For other characters, Unicode tables may differ between libraries.
-_COMMON = re.compile(r"[\n -~¡-ɏ]*")
+# How byte-level BPE splits texts before merging, for texts of the characters in _COMMON; for
+# others, Unicode tables may differ between libraries.
+_BYTE_LEVEL = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]++| ?\d++| ?(?:[^\s\w]|_)++|\s+(?!\S)|\s+")
+_COMMON = re.compile(r"[\n -~À-ÖØ-öø-ɏ]*")
 
 
 def masked_crc(data: bytes) -> int:
@@ -86,41 +85,25 @@ class WordEncoder:
         plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
         other = (b for b in range(256) if b not in set(plain))
         self.letters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.parts = Recent(self._part)
+        self.words = Recent(self._ids)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _word(self, word: str) -> bytes:
-        if not _COMMON.fullmatch(word):
-            return self._ids(word)
-        found = []
-        for part in _BYTE_LEVEL.findall(word):
-            ids = self.parts.get(part)
-            if ids is None:
-                if len(self.parts) >= MAX_WORDS:
-                    self.parts.clear()
-                letters = part.encode().decode("latin-1").translate(self.letters)
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
-                self.parts[part] = ids
-            found.append(ids)
-        return b"".join(found)
+    def _part(self, part: str) -> bytes:
+        letters = part.encode().decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if not self.by_word or any(s in text for s in self.special):
             return np.frombuffer(self._ids(text), "<u4")
+        if _COMMON.fullmatch(text):
+            return np.frombuffer(b"".join(map(self.parts.__getitem__, _BYTE_LEVEL.findall(text))), "<u4")
         # A space before a visible character always begins a new part.
-        first, *rest = re.split(r" (?=\S)", text)
-        found, words = [self._word(first)], self.words
-        for word in rest:
-            ids = words.get(word)
-            if ids is None:
-                if len(words) >= MAX_WORDS:
-                    words.clear()
-                ids = words[word] = self._word(" " + word)
-            found.append(ids)
-        return np.frombuffer(b"".join(found), "<u4")
+        return np.frombuffer(b"".join(
+            b"".join(map(self.parts.__getitem__, _BYTE_LEVEL.findall(word))) if _COMMON.fullmatch(word)
+            else self.words[word] for word in re.split(r"(?= \S)", text)), "<u4")
 
 
 @lru_cache(maxsize=1)
