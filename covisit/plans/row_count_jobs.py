@@ -93,10 +93,11 @@ def _reader_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _expand(pairs: DataFrame) -> DataFrame:
-    # One output row per joined pair of view rows: m_a * m_b copies.
-    return pairs.select("user_id", "doc_a", "doc_b",
-                        F.explode(F.sequence(F.lit(1), F.col("m_a") * F.col("m_b"))).alias("_n")
-                        ).drop("_n")
+    # One output row per joined pair of view rows: m_a times m_b copies. They are made in two
+    # steps, so that no array is longer than one reader's views of one document.
+    for copies in ("m_a", "m_b"):
+        pairs = pairs.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col(copies))))
+    return pairs.select("user_id", "doc_a", "doc_b")
 
 
 def covisit_join(spark: SparkSession, data_dir: str) -> DataFrame:

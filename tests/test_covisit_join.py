@@ -68,3 +68,13 @@ def test_grid_split_with_batch_key(spark):
     plain = S.row_scores(v, by=["batch_id"], hot_threshold=None).collect()
     assert sorted(map(tuple, split)) == sorted(map(tuple, plain))
     assert len(split) > 0
+
+
+def test_covisit_rows_of_a_reader_with_many_repeats(spark, tmp_path):
+    from covisit.plans.row_count_jobs import canonical_pairs, covisit_join
+
+    # One made-up reader: 60,000 views of a document, and 2 of another.
+    rows = spark.range(60_002).selectExpr("0L AS batch_id", "if(id < 60000, 1L, 2L) AS document_id", "'bot' AS user_id")
+    rows.write.parquet(str(tmp_path / "doc_views.parquet"))
+    assert canonical_pairs(spark, str(tmp_path)).count() == 120_000
+    assert covisit_join(spark, str(tmp_path)).limit(5).count() == 5

@@ -47,8 +47,8 @@ def test_exact_handler_applies_a_batch_id_once(spark):
 
 
 def test_blended_handler_applies_a_batch_id_once(spark):
-    job = BlendedHistoryStream(spark, state_root(spark, "test-blend-once"), lateness_seconds=0)
+    job = BlendedHistoryStream(spark, state_root(spark, "test-blend-once"))
     job.handle(made_up_batch(spark, ["1;a", "2;a"]), 0)
     job.handle(made_up_batch(spark, ["1;a", "2;a", "1;a"]), 0)
-    got = [tuple(r) for r in job.history(settle=True).collect()]
+    got = [tuple(r) for r in job.history().collect()]
     assert got == [(1, 2, 1.0)]
