@@ -81,6 +81,15 @@ def heavy_readers(edges: DataFrame, k: int = 20) -> DataFrame:
         (F.col("documents") * (F.col("documents") - 1) / 2).cast("long").alias("pairs"))
 
 
+def reader_pair_volume(views: DataFrame, threshold: int) -> DataFrame:
+    """Pairs that each reader with over ``threshold`` documents creates, and the share of all readers' pairs."""
+    readers = (distinct_edges(views).groupBy("user_id").agg(F.count(F.lit(1)).alias("documents"))
+               .withColumn("pairs", F.expr("documents * (documents - 1) div 2")))
+    total = readers.agg(F.sum("pairs")).scalar()
+    return (readers.where(F.col("documents") > threshold)
+            .select("user_id", "documents", "pairs", (F.col("pairs") / total).alias("pair_share")))
+
+
 def batch_load(views: DataFrame) -> DataFrame:
     """Per batch: rows, distinct documents and readers, NULL rows and repeated rows."""
     per_edge = views.groupBy("batch_id", "document_id", "user_id").agg(

@@ -140,8 +140,14 @@ def isolated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("widest") == 1).select("document_id", "viewers"))
 
 
+def hot_reader_pair_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document pairs of each reader with more than 20 documents, and their share of all pairs."""
+    return E.reader_pair_volume(views(spark, data_dir), threshold=20)
+
+
 # Jobs of this module that take (spark, data_dir).
 JOBS = (
+    "hot_reader_pair_volume",
     "document_audience",
     "user_document_counts",
     "heavy_viewers",

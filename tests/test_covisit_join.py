@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from covisit.operators.edges import reader_pair_volume
 from covisit.operators import similarity as S
 from covisit.operators.covisit import reader_pairs
 
@@ -78,3 +79,9 @@ def test_covisit_rows_of_a_reader_with_many_repeats(spark, tmp_path):
     rows.write.parquet(str(tmp_path / "doc_views.parquet"))
     assert canonical_pairs(spark, str(tmp_path)).count() == 120_000
     assert covisit_join(spark, str(tmp_path)).limit(5).count() == 5
+
+
+def test_hot_readers_and_their_share_of_pairs(spark):
+    rows = [(d, "hot") for d in (1, 2, 3, 4, 4)] + [(1, "b"), (2, "b"), (None, "b"), (5, None)]
+    found = reader_pair_volume(views_df(spark, rows), threshold=2).collect()
+    assert [tuple(r) for r in found] == [("hot", 4, 6, 6 / 7)]
