@@ -24,7 +24,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     ones are not.
     """
     path = os.path.join(state_root(df.sparkSession, name), "data")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
