@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+# Texts that a Python worker encodes at a time, of the thousands that an Arrow batch may hold.
+SLICE = 256
+
 
 class Recent(dict):
     """``recent[key]`` computes a value once and keeps it while it is in use.
@@ -12,7 +15,7 @@ class Recent(dict):
     older, from which keys that are asked for again come back; the rest goes with the next change.
     """
 
-    def __init__(self, compute: Callable, size: int = 250_000):
+    def __init__(self, compute: Callable, size: int = 100_000):
         super().__init__()
         self.compute, self.size, self.older = compute, size, {}
 

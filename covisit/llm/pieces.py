@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.llm.memory import Recent
+from covisit.llm.memory import SLICE, Recent
 from covisit.llm.storage import read_corpus
 
 SPACE = "▁"
@@ -40,7 +40,7 @@ class PieceEncoder:
                    or self.library.is_unused(i) or self.library.is_byte(i)}
         self.id_of = {p: i for i, p in enumerate(self.piece) if i not in special}
         self.byte_id = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.together = Recent(self._compatible, 1_000_000)
+        self.together = Recent(self._compatible, 400_000)
         self.words = Recent(self.word)
         self.split = self._word_pattern().findall
         self.letters = {p for p in self.id_of if len(p) == 1}
@@ -133,9 +133,10 @@ def with_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     def pieces(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = _encoder(model)
         for texts in parts:
-            ids = [coder.encode(value or "") for value in texts]
-            yield pd.DataFrame({"piece_ids": pd.Series([np.array(i, np.int32) for i in ids], dtype=object),
-                                "decoded": pd.Series([coder.decode(i) for i in ids], dtype=object)})
+            for start in range(0, len(texts), SLICE):
+                ids = [coder.encode(value or "") for value in texts.iloc[start:start + SLICE]]
+                yield pd.DataFrame({"piece_ids": pd.Series([np.array(i, np.int32) for i in ids], dtype=object),
+                                    "decoded": pd.Series([coder.decode(i) for i in ids], dtype=object)})
 
     kept = [F.col(c) for c in docs.columns if c not in ("piece_ids", "decoded")]
     return docs.withColumn("_pieces", pieces(F.col(text))).select(*kept, "_pieces.*")

@@ -22,6 +22,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -30,12 +31,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from covisit.llm.memory import Recent
+from covisit.llm.memory import SLICE, Recent
 from covisit.llm.storage import read_corpus, stored
 from covisit.sources.snapshots import state_root
 
 # Bytes of text that go into one file, about.
-FILE_BYTES = 32 << 20
+FILE_BYTES = 16 << 20
 _HEAD, _CRC, _BODY = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<Bq")
 # How byte-level BPE splits texts before merging, for texts of the characters in _COMMON; for
 # others, Unicode tables may differ between libraries.
@@ -126,10 +127,11 @@ def write_records(docs: DataFrame, config: str, path: str, end_id: int = 0) -> N
         coder = _encoder(config)
         end = np.array([end_id], "<u4")
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(
-                [frame(i, np.concatenate([coder.encode(t or ""), end]))
-                 for i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)],
-                pa.binary())], names=["value"])
+            for part in map(batch.slice, range(0, batch.num_rows, SLICE), repeat(SLICE)):
+                yield pa.RecordBatch.from_arrays([pa.array(
+                    [frame(i, np.concatenate([coder.encode(t or ""), end]))
+                     for i, t in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)],
+                    pa.binary())], names=["value"])
 
     ordered.mapInArrow(frames, "value binary").select(F.col("value").cast("string")).write.text(path)
 
