@@ -3,19 +3,22 @@
 The history holds one score per pair (``doc_a < doc_b``). The original job
 folded every batch into it with ``new = (old + batch) / 2``, or kept
 whichever side existed; a NULL stored score counts as absent. The fold over
-many batches is evaluated per pair with ``aggregate`` over that pair's
-batch scores sorted by batch, which applies exactly the same sequence of
-floating-point operations as blending batch after batch. The list per pair
-is bounded by the number of batches the pair occurs in.
+many batches blends a pair's latest 64 scores one after the other, in the same
+floating-point steps as batch after batch. All earlier scores come in as one weighted
+sum, whose share of the result is below a double's precision unless scores are
+infinite. So no list grows with the number of batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covisit.schemas import SCORES
 
+# Latest scores of a pair that are blended one by one.
+EXACT_BLENDS = 64
+
 NOT_ORDERED = "not_ordered"
 REPEATED_PAIR = "repeated_pair"
 NULL_SCORE = "null_score"
@@ -64,21 +67,35 @@ def fold_history(history: DataFrame | None, batch_scores: DataFrame,
     wins) and takes ``(acc + s) / 2`` for every later batch it occurs in.
     ``history=None`` starts from an empty history without joining one.
     """
-    per_pair = batch_scores.groupBy("doc_a", "doc_b").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"),
-                                             F.col("jaccard").alias("s")))).alias("seq"))
+    latest_first = Window.partitionBy("doc_a", "doc_b").orderBy(
+        F.col("jaccard").isNull(), F.desc(order_col), F.desc("jaccard"))
+    score, place = F.col("jaccard"), F.col("_place")
+    recent = score.isNotNull() & (place <= EXACT_BLENDS)
+    per_pair = (batch_scores.select("doc_a", "doc_b", "jaccard", F.row_number().over(latest_first).alias("_place"))
+                .groupBy("doc_a", "doc_b").agg(
+        F.array_sort(F.collect_list(F.when(recent, F.struct((-place).alias("o"), score.alias("s"))))).alias("seq"),
+        F.sum(F.when(place > EXACT_BLENDS, score * _halved(place - EXACT_BLENDS))).alias("earlier"),
+        F.max_by(score, F.when(score.isNotNull(), place)).alias("first"),
+        (F.count(score) - EXACT_BLENDS).alias("n_earlier")))
     if history is None:
         both = per_pair.withColumn("old", F.lit(None).cast("double"))
     else:
         h = as_history(history).withColumnRenamed("jaccard", "old")
         both = h.join(per_pair, ["doc_a", "doc_b"], "full_outer")
+    start = F.when(F.col("n_earlier") > 0, F.coalesce("old", "first") * _halved(F.col("n_earlier"))
+                   + F.col("earlier")).otherwise(F.col("old"))
     folded = F.aggregate(
-        F.coalesce(F.col("seq"), F.array().cast("array<struct<o:long,s:double>>")),
-        F.col("old"),
+        F.coalesce(F.col("seq"), F.array().cast("array<struct<o:int,s:double>>")),
+        start,
         lambda acc, x: F.when(acc.isNull(), x["s"]).otherwise((acc + x["s"]) / 2))
     return both.select("doc_a", "doc_b", folded.alias("jaccard"))
 
 
+def _halved(times: Column) -> Column:
+    """What is left of 1 after halving it; never 0, so that an infinite score stays infinite."""
+    return F.pow(F.lit(0.5), F.least(times, F.lit(1000)))
+
+
 def validate_history(history: DataFrame) -> DataFrame:
     """Stored rows that break the rules, with the first problem found.
 

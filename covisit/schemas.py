@@ -67,11 +67,8 @@ SIMILAR_REQUESTS = T.StructType([
     T.StructField("document_id", T.LongType()),
 ])
 
-# Encoded view messages, as written to the topic or a message folder.
-MESSAGES = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("value", T.StringType()),
-])
+# Published view messages: topic records with the id of the call behind them (NULL: none).
+PUBLISHED_MESSAGES = T.StructType([*VIEW_MESSAGES.fields, T.StructField("request_id", T.LongType())])
 
 TABLE_SCHEMAS = {
     "view_messages": VIEW_MESSAGES,

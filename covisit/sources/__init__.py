@@ -2,13 +2,12 @@
 
 from covisit.sources.snapshots import SnapshotStore, state_root
 from covisit.sources.tables import read_table
-from covisit.sources.topic import read_messages_folder, read_view_topic, write_messages
+from covisit.sources.topic import read_view_topic, send_messages
 
 __all__ = [
     "SnapshotStore",
     "state_root",
     "read_table",
     "read_view_topic",
-    "read_messages_folder",
-    "write_messages",
+    "send_messages",
 ]

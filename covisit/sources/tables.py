@@ -32,10 +32,9 @@ def stream_source(data_dir: str, name: str) -> tuple[str, str | None]:
     return path, None
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a file stream: every new file becomes input of a micro-batch."""
-    folder, pattern = stream_source(data_dir, name)
+def stream_folder(spark: SparkSession, name: str, folder: str, pattern: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the files of table ``name`` as a stream: every new file becomes input of a micro-batch."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)

@@ -5,7 +5,7 @@ import random
 
 from covisit.operators import history as H
 from covisit.operators import similarity as S
-from covisit.schemas import VIEW_MESSAGES
+from covisit.schemas import SCORES, VIEW_MESSAGES
 from covisit.sources.snapshots import state_root
 from covisit.streaming.blended import BlendedHistoryStream
 from covisit.streaming.exact import ExactSimilarityStream
@@ -32,6 +32,23 @@ def test_fold_equals_repeated_blend(spark):
     assert got == want
 
 
+def test_fold_of_a_long_history(spark):
+    # Made-up scores of three pairs over 1,500 batches: plain, with an early infinite one, and with gaps.
+    rng = random.Random(7)
+    rows = [(b, 1, 2, rng.random()) for b in range(1500)]
+    rows += [(b, 1, 3, float("inf") if b == 3 else rng.random()) for b in range(1500)]
+    rows += [(b, 2, 3, None if b % 3 else rng.random()) for b in range(300)]
+    history = spark.createDataFrame([(1, 2, 5.0), (7, 8, 0.5), (7, 9, None)], SCORES)
+    want = {(7, 8): 0.5, (7, 9): None, (1, 2): 5.0}
+    for _, a, b, score in rows:
+        old = want.get((a, b))
+        want[a, b] = old if score is None else score if old is None else (old + score) / 2
+    scores = spark.createDataFrame(rows, "b BIGINT, doc_a BIGINT, doc_b BIGINT, jaccard DOUBLE")
+    got = {(r[0], r[1]): r[2] for r in H.fold_history(history, scores, "b").collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == want[k] or abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
 def made_up_batch(spark, values):
     base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     rows = [("view_doc", 0, i, base + dt.timedelta(seconds=i), "k", v) for i, v in enumerate(values)]

@@ -10,7 +10,10 @@ from covisit.plans import publish_jobs, snapshot_jobs
 from covisit.plans.history_jobs import HistoryTable
 from covisit.schemas import SCORES
 from covisit.sources import snapshots
+from covisit.sources.message_log import MessageLog
 from covisit.sources.snapshots import SnapshotStore, state_root
+from covisit.streaming.runner import run_to_end
+from covisit.streaming.service import start_service
 
 
 def test_replace_overwrites_and_failed_write_keeps_previous(spark):
@@ -65,6 +68,7 @@ def test_snapshot_tables_appear_together(spark, data_root):
 def test_published_messages_decode_back(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     messages = publish_jobs.publish_views(spark, folder)
+    assert messages.columns == ["key", "value"]
     back = messages.select(decode_document("value").alias("d"), decode_reader("value").alias("u"),
                            "key")
     assert back.where(F.col("d").isNull() | (F.col("u") != F.col("key"))).count() == 0
@@ -77,12 +81,30 @@ def test_published_messages_decode_back(spark, data_root):
 def test_publish_rerun_writes_no_message_twice(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     requests = spark.read.parquet(os.path.join(folder, "view_requests.parquet"))
-    accepted, refused = publish_jobs.request_messages(requests)
+    early = requests.where(F.col("request_id") % 2 == 0)
+    accepted = publish_jobs.request_messages(requests)[0]
     root = state_root(spark, "test-publish")
-    once = publish_jobs.publish(spark, accepted, refused, root).count()
-    twice = publish_jobs.publish(spark, accepted, refused, root).count()
-    assert once == twice == accepted.count()
-    assert refused.count() + accepted.count() == requests.count()
+    publish_jobs.publish_requests(early, MessageLog(spark, root))
+    for _ in range(2):
+        publish_jobs.publish_requests(requests, MessageLog(spark, root))
+    log = MessageLog(spark, root)
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(log.folder)
+    ids = sorted(r["request_id"] for r in stored.collect())
+    assert ids == sorted(r["request_id"] for r in accepted.collect())
+    assert stored.select("partition", "offset").distinct().count() == len(ids)
+    # The folder can be consumed as the topic, and every message arrives as a view.
+    job, query = start_service(spark, "ingest", state_root(spark, "test-publish-ingest"),
+                               source=log.folder, available_now=True)
+    run_to_end(query, 120)
+    assert job.views().count() == len(ids)
+
+
+def test_a_table_of_views_is_published_once(spark):
+    views = spark.createDataFrame([(1, "a"), (1, "a"), (2, ""), (None, "b")], "document_id BIGINT, user_id STRING")
+    root = state_root(spark, "test-publish-table")
+    for _ in range(2):
+        got = publish_jobs.publish_view_table(views, MessageLog(spark, root))
+    assert [(r["key"], r["value"]) for r in got.collect()] == [("a", "1;a")] * 2
 
 
 def test_ingest_writes_views_and_quarantine_in_one_pass(spark, data_root):
