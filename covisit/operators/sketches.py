@@ -97,21 +97,16 @@ def approx_pair_scores(views: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
 def band_keys(views: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
     """Per document and band, one key of its ``rows`` reader-hash minima: ``band, key, document_id``.
 
-    Each view row is expanded to one row per band carrying that band's
-    ``rows`` seeded hashes of the reader; the minima are taken by a grouped
-    ``min`` with map-side partial aggregation, so repeats cost nothing and
-    the shuffle carries about ``bands`` rows per document and partition.
+    All minima are taken in one grouped aggregation with map-side partials, so the
+    shuffle carries one row per document and partition; only its results are expanded.
     """
     reader = F.xxhash64("user_id")
-    hashed = (valid_views(views)
-              .select("document_id", reader.alias("u"),
-                      F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")))
-    seeded = [F.xxhash64("u", F.col("band") * rows + j).alias(f"m{j}") for j in range(rows)]
-    minima = (hashed.select("document_id", "band", *seeded)
-              .groupBy("document_id", "band")
-              .agg(*[F.min(f"m{j}").alias(f"m{j}") for j in range(rows)]))
-    return minima.select("band", F.xxhash64("band", *[f"m{j}" for j in range(rows)]).alias("key"),
-                         "document_id")
+    minima = (valid_views(views).select("document_id", reader.alias("u")).groupBy("document_id")
+              .agg(*[F.min(F.xxhash64("u", F.lit(j))).alias(f"m{j}") for j in range(bands * rows)]))
+    keys = F.array(*[F.struct(F.lit(b).alias("band"),
+                              F.xxhash64(F.lit(b), *[f"m{b * rows + j}" for j in range(rows)]).alias("key"))
+                     for b in range(bands)])
+    return minima.select("document_id", F.explode(keys).alias("k")).select("k.band", "k.key", "document_id")
 
 
 def approx_strong_pairs(views: DataFrame, k: int = SKETCH_SIZE, bands: int = BANDS,

@@ -13,10 +13,8 @@ from covisit.settings import TOP_K
 
 # Pairs reported by approx_pair_similarity: estimated score at least this.
 STRONG_PAIR = 0.3
-# The banded top list is used when its last estimate reaches this; banding then
-# misses a pair at that score with probability about 1e-5. Below it every
-# co-viewed pair is estimated instead.
-BANDED_TOP_FLOOR = 0.5
+# Bands of one hash for the top list: a pair of score 0.1 is a candidate with probability 0.9998.
+TOP_BANDS = 80
 
 
 def _estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,22 +41,11 @@ def approx_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs with the highest estimated similarity.
 
-    The list is first taken from the MinHash-banded candidates. It is kept if
-    it is full and its tenth estimate is at least ``BANDED_TOP_FLOOR``: any
-    pair that could belong in it is then a candidate with near certainty.
-    Otherwise (weakly related catalogues) the list is taken from every pair
-    that shares a sketch hash.
+    Candidates share at least one of ``TOP_BANDS`` reader-hash minima, which weakly related
+    pairs seldom do and related ones nearly always.
     """
-    data = views(spark, data_dir)
-    banded = R.top_pairs(K.approx_strong_pairs(data).withColumnRenamed(
-        "approx_jaccard", "jaccard"), TOP_K).persist()
-    found, last = banded.agg(F.count(F.lit(1)), F.min("jaccard")).first()
-    if found == TOP_K and last >= BANDED_TOP_FLOOR:
-        top = banded
-    else:
-        banded.unpersist()
-        top = R.top_pairs(K.approx_pair_scores(data).withColumnRenamed(
-            "approx_jaccard", "jaccard"), TOP_K)
+    scores = K.approx_strong_pairs(views(spark, data_dir), bands=TOP_BANDS, rows=1)
+    top = R.top_pairs(scores.withColumnRenamed("approx_jaccard", "jaccard"), TOP_K)
     return top.withColumnRenamed("jaccard", "approx_jaccard")
 
 

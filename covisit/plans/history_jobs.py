@@ -14,7 +14,8 @@ from covisit.sources.snapshots import SnapshotStore, state_root
 from covisit.sources.tables import read_table
 
 # Name under which the current history is readable (global_temp.<name>).
-HISTORY_VIEW = "pair_history"
+# Names in global_temp: the history as it was stored, and the one that replaced it.
+STORED_VIEW, CURRENT_VIEW = "stored_pair_history", "pair_history"
 
 HISTORY_SCAN_SQL = """
 SELECT doc_a, doc_b, CAST(jaccard AS DOUBLE) AS jaccard FROM pair_history
@@ -104,8 +105,8 @@ def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the whole stored history by name, nothing filtered or repaired."""
-    stored_history(spark, data_dir).createOrReplaceGlobalTempView(HISTORY_VIEW)
-    return spark.table(f"global_temp.{HISTORY_VIEW}")
+    stored_history(spark, data_dir).createOrReplaceGlobalTempView(STORED_VIEW)
+    return spark.table(f"global_temp.{STORED_VIEW}")
 
 
 def history_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +162,7 @@ class HistoryTable:
     so a failed write leaves the previous history in place. It never merges.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str = HISTORY_VIEW):
+    def __init__(self, spark: SparkSession, root: str, name: str = CURRENT_VIEW):
         self.store = SnapshotStore(spark, root)
         self.spark = spark
         self.name = name

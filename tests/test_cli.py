@@ -4,6 +4,8 @@ import os
 
 from covisit.__main__ import main
 from covisit.jobs import available_jobs
+from covisit.sources.message_log import MessageLog
+from covisit.streaming.__main__ import main as run_stream
 
 
 def test_lists_every_job(capsys):
@@ -16,3 +18,14 @@ def test_runs_a_job(spark, data_root, tmp_path):
     out = str(tmp_path / "top")
     assert main(["top_similar_pairs", os.path.join(data_root, "sf0.001"), out]) == 0
     assert [r["rank"] for r in spark.read.parquet(out).orderBy("rank").collect()] == list(range(1, 11))
+
+
+def test_a_stream_resumes_from_its_state_folder(spark, tmp_path):
+    source, root = str(tmp_path / "calls"), str(tmp_path / "published")
+    # Made-up view calls, one more before each start.
+    for n in (1, 2):
+        spark.sql(f"SELECT {n}L AS request_id, timestamp'2026-03-02' AS received_at, 'a' AS site, "
+                  f"7L AS document_id, 'reader {n}' AS user_name").write.mode("append").parquet(source)
+        assert run_stream(["publish", root, "--source", source, "--once"]) == 0
+        got = [r["value"] for r in MessageLog(spark, root).messages().orderBy("request_id").collect()]
+        assert got == ["7;reader 1", "7;reader 2"][:n]
