@@ -33,7 +33,9 @@ MAX_TERMS = 5_000
 DECISION = 0.3
 
 _WORD = re.compile(r"[^\W\d_]+")
-_OBFUSCATED = re.compile(r"[^\W\d_]+[0-9@$*!|]+[^\W\d_]+")
+# In ASCII texts the plain class finds the same words in half the time.
+_ASCII_WORD = re.compile(r"[a-z]+")
+_OBFUSCATED = re.compile(r"(?<![^\W\d_])[^\W\d_]++[0-9@$*!|]++[^\W\d_]++")
 _PLAIN = str.maketrans("013457@$!|", "oieastasil")
 _REPEATED = re.compile(r"(\w)\1{3,}")
 
@@ -57,12 +59,21 @@ class _Weights(dict):
         return weight
 
 
+def _stretched_words(text: str) -> int:
+    """How often a letter or digit stands four times or more in a row."""
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    same = codes[1:] == codes[:-1]
+    if not (same[2:] & same[1:-1] & same[:-2]).any():
+        return 0
+    return len(_REPEATED.findall(text))
+
+
 def features(text: str | None, weights: _Weights) -> list[float]:
     """Dense features of one text; a text without words has zeros."""
     text = text or ""
     lowered = text.lower()
     odd = _OBFUSCATED.findall(lowered)
-    words = _WORD.findall(lowered) + [w.translate(_PLAIN) for w in odd]
+    words = (_ASCII_WORD if lowered.isascii() else _WORD).findall(lowered) + [w.translate(_PLAIN) for w in odd]
     found = np.array([weights[w] for w in words])
     hits = np.flatnonzero(found)
     near = 0
@@ -74,7 +85,7 @@ def features(text: str | None, weights: _Weights) -> list[float]:
             float(len({words[i] for i in hits.tolist()})), 100 * near / n, 100 * upper / n,
             100 * text.count("!") / chars, 100 * text.count("?") / chars,
             100 * sum(map(text.count, ".,;:-")) / chars, 100 * len(odd) / n,
-            float(len(_REPEATED.findall(lowered)))]
+            float(_stretched_words(lowered))]
 
 
 def typical_terms(labelled: DataFrame) -> dict[str, float]:
