@@ -19,7 +19,7 @@ def main(argv: list[str] | None = None) -> int:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet")
-    parser.add_argument("output_dir", nargs="?", help="where to write the result")
+    parser.add_argument("output_dir", nargs="?", help="where to write the result: a folder that does not exist yet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"covisit-{args.job}").getOrCreate()
-    jobs[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output_dir)
+    jobs[args.job](spark, args.data_dir).write.parquet(args.output_dir)
     return 0
 
 

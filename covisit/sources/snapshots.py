@@ -1,12 +1,12 @@
 """Versioned table snapshots with an append-only commit log.
 
 A snapshot is a set of tables written under one version number. Each table
-goes to ``<root>/<table>/v=<version>``; only after every table of the
-version is written is one row appended to ``<root>/_commits``. Readers take
+goes to ``<root>/<table>/v=<version>/run-<writer>``; only after every table of
+the version is written is one row appended to ``<root>/_commits``. Readers take
 the newest committed version, so they never see a half-written snapshot,
-and a failed write leaves the previous version as the current one. Writing
-a version again overwrites its folders, which makes a retried micro-batch
-idempotent.
+and a failed write leaves the previous version as the current one. The commit
+names the writer whose folders count, so a micro-batch that is retried after a
+restart writes folders of its own and removes none of the earlier attempt.
 
 The commit log grows by one small file per version, so a stream on a short
 trigger would leave thousands of files for every restart to read. Commit
@@ -39,6 +39,8 @@ from pyspark.sql import types as T
 LOG_EPOCH = 256
 _EPOCH = re.compile(r"/epoch=(\d+)/")
 _UPTO = re.compile(r"/upto=(\d+)/")
+# Entry of a commit's metadata that names the store object that wrote the version.
+_RUN = "run"
 
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -90,9 +92,16 @@ class SnapshotStore:
         self.summary_path = os.path.join(root, "_commit_summary")
         self._log: dict[int, dict[str, str]] | None = None
         self._summary_upto = 0
+        self._run = uuid.uuid4().hex[:12]
+
+    def folder(self, table: str) -> str:
+        """Folder of all versions of a table, partitioned by ``v``."""
+        return os.path.join(self.root, table)
 
     def path(self, table: str, version: int) -> str:
-        return os.path.join(self.root, table, f"v={version}")
+        """Folder of a committed version, or the one that this store writes the version to."""
+        run = self._commit_log().get(version, {}).get(_RUN, self._run)
+        return os.path.join(self.folder(table), f"v={version}", f"run-{run}")
 
     def _files(self, folder: str) -> list[str]:
         """Data files under ``folder`` (a listing only; no file is opened)."""
@@ -141,7 +150,7 @@ class SnapshotStore:
         return sorted(v for v in self._commit_log() if upto is None or v <= upto)
 
     def meta(self, version: int) -> dict[str, str]:
-        return dict(self._commit_log().get(version, {}))
+        return {k: v for k, v in self._commit_log().get(version, {}).items() if k != _RUN}
 
     def is_committed(self, version: int) -> bool:
         return version in self._commit_log()
@@ -152,7 +161,7 @@ class SnapshotStore:
 
     def commit(self, version: int, meta: dict[str, str] | None = None) -> None:
         """Publish a version once all of its tables are written."""
-        text = {k: str(v) for k, v in (meta or {}).items()}
+        text = {k: str(v) for k, v in (meta or {}).items()} | {_RUN: self._run}
         log = self._commit_log()
         epoch = version // LOG_EPOCH
         (self.spark.createDataFrame([(version, None, text)], _COMMIT_SCHEMA)
@@ -170,7 +179,7 @@ class SnapshotStore:
         (self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
          .withColumn("committed_at", F.current_timestamp())
          .coalesce(1).write.mode("overwrite")
-         .parquet(os.path.join(self.summary_path, f"upto={epoch}")))
+         .parquet(os.path.join(self.summary_path, f"upto={epoch}", f"run-{self._run}")))
         self._summary_upto = epoch
 
     def read(self, table: str, version: int, schema: T.StructType) -> DataFrame:

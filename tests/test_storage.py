@@ -40,7 +40,7 @@ def test_commit_log_summaries_bound_the_files_read(spark, monkeypatch):
     assert reader.versions() == list(range(11))
     assert reader.meta(7) == {"n": "7"}
     assert reader._summary_upto == 3
-    summary = spark.read.parquet(os.path.join(root, "_commit_summary", "upto=3"))
+    summary = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(root, "_commit_summary", "upto=3"))
     assert summary.inputFiles() and len(summary.inputFiles()) == 1
     assert sorted(r["version"] for r in summary.collect()) == list(range(9))
     # A writer that stopped before its summary writes it with its next commit.
@@ -99,6 +99,24 @@ def test_publish_rerun_writes_no_message_twice(spark, data_root):
     assert job.views().count() == len(ids)
 
 
+def test_a_retried_publish_reuses_no_offset(spark):
+    # Made-up view calls; the first attempt stops between writing its messages and the commit.
+    calls = spark.sql("SELECT id AS request_id, timestamp'2026-03-02' AS msg_ts, 'a' AS key, '1;a' AS value "
+                      "FROM range(3)")
+    refused = spark.sql("SELECT 9L AS request_id, 'no_reader' AS reason")
+    root = state_root(spark, "test-publish-retry")
+    failing = MessageLog(spark, root)
+    failing.store.commit = lambda *_: (_ for _ in ()).throw(OSError("lost"))
+    with pytest.raises(OSError):
+        failing.append(calls, refused)
+    log = MessageLog(spark, root)
+    log.append(calls, refused)
+    assert sorted(r["request_id"] for r in log.messages().collect()) == [0, 1, 2]
+    # A subscriber to the folder sees both attempts, but never two records under one offset.
+    records = spark.read.option("recursiveFileLookup", "true").parquet(log.folder)
+    assert records.count() == records.select("partition", "offset").distinct().count() == 6
+
+
 def test_a_table_of_views_is_published_once(spark):
     views = spark.createDataFrame([(1, "a"), (1, "a"), (2, ""), (None, "b")], "document_id BIGINT, user_id STRING")
     root = state_root(spark, "test-publish-table")
