@@ -92,7 +92,7 @@ class SlotMap:
     def commit(self, version: int, shard_of: Sequence[int]) -> None:
         table = self.spark.range(len(shard_of)).select(
             F.col("id").cast("int").alias("virtual_slot"), shard_column(F.col("id"), shard_of).alias("shard"))
-        table.coalesce(1).write.mode("overwrite").parquet(self.store.path("slot_map", version))
+        self.store.write("slot_map", version, table.coalesce(1))
         self.store.commit(version, {"slots": str(len(shard_of))})
 
     def read(self, version: int) -> DataFrame:
