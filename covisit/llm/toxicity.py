@@ -198,10 +198,18 @@ def _held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their toxic label, without the quarter of ids that is held out for tests."""
-    marks = labels.where(~_held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return docs.select("doc_id", "text").join(marks, "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """Texts with their toxic label, without the quarter of ids that is held out for tests.
+
+    Of more than ``max_rows`` labelled ids, a sample of about that size is taken by a hash of the
+    id, so the labels can be sent to the texts instead of shuffling every text. An id
+    with several labels counts as toxic if one of them says so.
+    """
+    marks = stored(labels.where(~_held_out() & F.col("toxic").isNotNull())
+                   .groupBy("doc_id").agg(F.max("toxic").alias("label")), "labels")
+    place = F.pmod(F.xxhash64(F.lit("labels"), F.col("doc_id")), F.lit(1 << 30)) / (1 << 30)
+    sample = marks.where(place < max_rows / max(1, marks.count()))
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
