@@ -249,21 +249,26 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
         F.count("*").alias("n"), F.min(F.struct("digest", "first", "last")).alias("place"),
         F.first("lead").alias("lead"), F.first("halves").alias("halves"))
     cells = stored(cells, "cells")
-    whole = places.join(cells.where("n > 1").select("suffix", "cell"), ["suffix", "cell"], "left_semi")
+    whole = stored(places.join(cells.where("n > 1").select("suffix", "cell"), ["suffix", "cell"], "left_semi")
+                   .select("digest", "first", "last"), "repeated-cells")
     stretches = _stretches(cells)
-    by_text = stretches.groupBy("digest").agg(F.collect_list(F.struct("no", "first", "last")).alias("stretches"))
-    needed = stored(whole.select("digest").union(stretches.select("digest")).distinct(), "texts-with-repeats")
-    bodies = stored(texts.join(needed, "digest", "left_semi").select("digest", F.col("text").cast("binary").alias("text"))
+    # Texts are shuffled once, to their stretches; those whose repeats are all known have an empty list.
+    stretch = F.struct("no", "first", "last")
+    by_text = (stretches.select("digest", stretch.alias("stretch"))
+               .union(whole.select("digest").distinct().select("digest", F.lit(None)))
+               .groupBy("digest").agg(F.collect_list("stretch").alias("stretches")))
+    bodies = stored(texts.join(by_text, "digest")
+                    .select("digest", F.col("text").cast("binary").alias("text"), "stretches")
                     .dropDuplicates(["digest"]), "texts")
-    windows = _window_hashes(bodies.join(by_text, "digest").select("text", "stretches"))
+    windows = _window_hashes(bodies.where(F.size("stretches") > 0).select("text", "stretches"))
     repeated = (windows.withColumn("n", F.count("*").over(Window.partitionBy("window"))).where("n > 1")
                 .select(F.shiftright("place", 9).alias("no"), F.col("place").bitwiseAND(F.lit(511)).cast("int").alias("at"))
                 .join(stretches.where("single").select("no", "digest", "first"), "no")
                 .select("digest", (F.col("first") + F.col("at")).alias("first")).withColumn("last", F.col("first")))
-    spans = (whole.select("digest", "first", "last").union(repeated).distinct().groupBy("digest")
+    spans = (whole.union(repeated).distinct().groupBy("digest")
              .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     cut = F.pandas_udf(_cut, "n_removed bigint, n_spans bigint, kept binary")
-    return bodies.join(spans, "digest").select("digest", cut("text", "spans").alias("cut")).select("digest", "cut.*")
+    return bodies.select("digest", "text").join(spans, "digest").select("digest", cut("text", "spans").alias("cut")).select("digest", "cut.*")
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
