@@ -41,6 +41,23 @@ def test_personal_data_spans(spark):
     assert clean[2] is None and clean[3] == ""
 
 
+def test_personal_data_without_country_code_or_at_sign(spark):
+    # All numbers and addresses are made up.
+    certain = [(i, f"Ask +1 ({200 + i}) 555-{1000 + 37 * i} or u{i}.x@mail{i % 9}.example.com from 10.1.{i}.7, "
+                   "card 4111 1111 1111 1111.") for i in range(60)]
+    hidden = {100: ("Phone (988) 555-2485. 12 people", ["(988) 555-2485"]), 101: ("or 988-555-2485, please", ["988-555-2485"]),
+              102: ("Write to jo.doe [at] shop [dot] org. Then wait", ["jo.doe [at] shop [dot] org"]),
+              103: ("tel. 030 1234567", ["030 1234567"])}
+    other = ["on 2024-05-12 and 12.05.2024", "in 1990-1995", "paid 1.234.567 or 12345678 in all", "not 4111 1111 1111 1112",
+             "host 10.0.0.256", "lunch @ noon", "12 @ 3.50 each", "pi is 3.14159265"]
+    rows = certain + [(i, t) for i, (t, _) in hidden.items()] + [(200 + i, t) for i, t in enumerate(other)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    texts = dict(rows)
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.stop] for s in r.spans]
+             for r in personal_data.personal_spans(docs).where("doc_id >= 100").collect()}
+    assert found == {i: spans for i, (_, spans) in hidden.items()} | {200 + i: [] for i in range(len(other))}
+
+
 def test_shards_are_even_and_places_gapless(spark):
     pick = random.Random(1)
     rows = [(i, "x" * pick.randint(0, 300)) for i in range(900)] + [(None, None), (5, "twice"), (5, "twice")]
