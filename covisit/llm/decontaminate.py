@@ -2,17 +2,19 @@
 
 Numbers, names and units become typed placeholders, so a question keeps its template
 when somebody changes the figures or the people in it. Windows of five template words
-are hashed; windows of the documents are joined with those of the benchmark; and the
-values behind the placeholders must map to each other one to one along a passage. A
-document holds an item if such consistent windows cover enough of the item.
+are hashed; windows of the documents are joined with those of the benchmark; and windows
+whose placeholders stand for other values than in the rest of the passage don't count. A
+document holds an item if consistent windows cover enough of the item.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ WINDOW = 5
 MIN_COVERAGE = 0.5
 # Literal words a window needs; with fewer it fits too many texts.
 MIN_LITERALS = 3
+# Share of a passage's numbers and units that must map one to one for the others not to matter. Small
+# numbers recur with different meanings, so a changed question seldom maps all of them.
+MIN_CONSISTENT = 0.5
 # Bits of the window filter sent to every task: 1 MB whatever the benchmark's size.
 FILTER_BITS = 23
 UNITS = frozenset("mm cm m km mg g kg t ml l s min h ms kb mb gb tb w kw v a hz khz mhz ghz "
@@ -34,6 +39,8 @@ UNITS = frozenset("mm cm m km mg g kg t ml l s min h ms kb mb gb tb w kw v a hz
 
 _TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?:\n]")
 _NUMBER, _CAPITAL, _UNIT, _STOP = 1, 2, 4, 8
+# Marks the slot values of names; hashes of words are shorter.
+_NAME = 1 << 61
 _PLACEHOLDER = np.array([0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -75,7 +82,25 @@ def template_windows(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.nd
         windows ^= windows >> np.uint64(32)
         literal += slot[k:k + n] == 0
     windows[literal < MIN_LITERALS] = 0
-    return windows, np.where(slot > 0, value, np.uint64(0))
+    return windows, np.where(slot > 0, value | np.where(slot == 2, np.uint64(_NAME), np.uint64(0)), np.uint64(0))
+
+
+def consistent_windows(ats: list[int], slots: list[list[int]], doc_slots: list[list[int]]) -> list[int]:
+    """Those windows of a passage, by their place in the item, whose slots map to each other one to one.
+
+    The most frequent mappings hold, and the earlier of equals. Names must keep to them; numbers and units only if too few do.
+    """
+    places = {at + k: (int(own), int(other)) for at, owns, others in zip(ats, slots, doc_slots, strict=True)
+              for k, (own, other) in enumerate(zip(owns, others, strict=True)) if own}
+    there, back = {}, {}
+    for (own, other), _ in Counter(places[at] for at in sorted(places)).most_common():
+        if own not in there and other not in back:
+            there[own], back[other] = other, own
+    wrong = {at for at, (own, other) in places.items() if there.get(own) != other}
+    figures = {at for at, (own, _) in places.items() if not own & _NAME}
+    if len(figures - wrong) >= MIN_CONSISTENT * len(figures):
+        wrong -= figures
+    return [int(at) for at in ats if wrong.isdisjoint(range(at, at + WINDOW))]
 
 
 def _windows(df: DataFrame, key: str, key_type: str, bits: bytes | None = None) -> DataFrame:
@@ -135,17 +160,18 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame,
     hits = stored(_windows(texts, "digest", "binary", _window_filter(items))
                   .withColumnsRenamed({"key": "digest", "at": "doc_at", "slots": "doc_slots"}).distinct(),
                   "template-hits")
-    pairs = F.filter(F.arrays_zip("slots", "doc_slots"), lambda s: s["slots"] != 0)
+
+    @F.pandas_udf("array<int>")
+    def consistent(ats: pd.Series, slots: pd.Series, doc_slots: pd.Series) -> pd.Series:
+        return pd.Series([consistent_windows(*p) for p in zip(ats, slots, doc_slots, strict=True)], dtype=object)
+
     passages = (hits.join(items, "window")
-                .select("digest", F.col("key").alias("item_id"), "at",
-                        (F.col("doc_at") - F.col("at")).alias("shift"), pairs.alias("pairs"))
-                .groupBy("digest", "item_id", "shift")
-                .agg(F.collect_set("at").alias("ats"),
-                     F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")))
-    one_to_one = ((F.size(F.array_distinct("pairs.slots")) == F.size("pairs"))
-                  & (F.size(F.array_distinct("pairs.doc_slots")) == F.size("pairs")))
+                .select("digest", F.col("key").alias("item_id"), (F.col("doc_at") - F.col("at")).alias("shift"),
+                        F.struct("at", "slots", "doc_slots").alias("window"))
+                .groupBy("digest", "item_id", "shift").agg(F.collect_set("window").alias("w"))
+                .select("digest", "item_id", consistent("w.at", "w.slots", "w.doc_slots").alias("ats")))
     sizes = items.groupBy(F.col("key").alias("item_id")).agg(F.count_distinct("at").alias("windows"))
-    return (passages.where(one_to_one).select("digest", "item_id", F.explode("ats").alias("at"))
+    return (passages.select("digest", "item_id", F.explode("ats").alias("at"))
             .groupBy("digest", "item_id").agg(F.count_distinct("at").alias("found"))
             .join(sizes, "item_id")
             .select("digest", "item_id", (F.col("found") / F.col("windows")).alias("coverage"))

@@ -99,3 +99,12 @@ def test_slots_must_map_one_to_one(spark):
     other = item.replace("give 5 green", "give 6 green").replace("before 8", "before 5")
     found = decontaminate.contaminated_texts(docs(spark, [(1, item.replace("5", "9")), (2, other)]), items)
     assert found.count() == 1
+
+
+def test_recurring_numbers_may_change_apart(spark):
+    item = "Give 3 red apples to Tom and then give 3 green pears to Ann before 5 in the morning"
+    items = spark.createDataFrame([(1, item)], "item_id BIGINT, text STRING")
+    apart = item.replace("3 red", "4 red").replace("3 green", "7 green").replace("5 in", "9 in")
+    merged = item.replace("5 in", "3 in")
+    found = decontaminate.contaminated_texts(docs(spark, [(1, apart), (2, merged)]), items)
+    assert [r.coverage for r in found.collect()] == [1.0, 1.0]
