@@ -4,7 +4,8 @@ Numbers, names and units become typed placeholders, so a question keeps its temp
 when somebody changes the figures or the people in it. Windows of five template words
 are hashed; windows of the documents are joined with those of the benchmark; and windows
 whose placeholders stand for other values than in the rest of the passage don't count. A
-document holds an item if consistent windows cover enough of the item.
+document holds an item if consistent windows cover enough of the item. Items without a usable
+window, being short or mostly numbers and names, are found by all their words in order.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ MIN_LITERALS = 3
 # Share of a passage's numbers and units that must map one to one for the others not to matter. Small
 # numbers recur with different meanings, so a changed question seldom maps all of them.
 MIN_CONSISTENT = 0.5
+# Shorter items are found only as the whole text, as one or two words stand in too many others.
+MIN_WORDS = 3
 # Bits of the window filter sent to every task: 1 MB whatever the benchmark's size.
 FILTER_BITS = 23
 UNITS = frozenset("mm cm m km mg g kg t ml l s min h ms kb mb gb tb w kw v a hz khz mhz ghz "
@@ -41,6 +44,8 @@ _TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?:\n]")
 _NUMBER, _CAPITAL, _UNIT, _STOP = 1, 2, 4, 8
 # Marks the slot values of names; hashes of words are shorter.
 _NAME = 1 << 61
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _PLACEHOLDER = np.array([0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -61,8 +66,20 @@ def _stable_hash(word: str) -> int:
     return xxhash.xxh64_intdigest(word) >> 4
 
 
-def template_windows(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every window of ``text`` (0: too few literal words), and each word's slot value.
+def word_runs(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` words; runs shorter than MIN_WORDS only if they are all there is."""
+    if len(words) < length or length < MIN_WORDS and len(words) != length:
+        return np.zeros(0, np.uint64)
+    # Sums of word hash times power of an odd base, divided by the power at the run's start, modulo 2**64.
+    power = lambda base: np.cumprod(np.where(np.arange(len(words)) > 0, base, np.uint64(1)), dtype=np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * power(_BASE), dtype=np.uint64)])
+    runs = (sums[length:] - sums[:-length]) * power(_INVERSE)[:len(words) - length + 1]
+    runs = (runs ^ (runs >> np.uint64(32)) ^ np.uint64(length)) * np.uint64(0xFF51AFD7ED558CCD)
+    return np.maximum(runs ^ (runs >> np.uint64(32)), np.uint64(1))
+
+
+def template_windows(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every window of ``text`` (0: too few literal words), each word's slot value, and each word's hash.
 
     A slot value is the hash of the word that a placeholder stands for, and 0 for literal words.
     A capitalised word counts as a name unless it begins a sentence; a unit follows a number.
@@ -82,7 +99,7 @@ def template_windows(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.nd
         windows ^= windows >> np.uint64(32)
         literal += slot[k:k + n] == 0
     windows[literal < MIN_LITERALS] = 0
-    return windows, np.where(slot > 0, value | np.where(slot == 2, np.uint64(_NAME), np.uint64(0)), np.uint64(0))
+    return windows, np.where(slot > 0, value | np.where(slot == 2, np.uint64(_NAME), np.uint64(0)), np.uint64(0)), value
 
 
 def consistent_windows(ats: list[int], slots: list[list[int]], doc_slots: list[list[int]]) -> list[int]:
@@ -103,8 +120,13 @@ def consistent_windows(ats: list[int], slots: list[list[int]], doc_slots: list[l
     return [int(at) for at in ats if wrong.isdisjoint(range(at, at + WINDOW))]
 
 
-def _windows(df: DataFrame, key: str, key_type: str, bits: bytes | None = None) -> DataFrame:
-    """Explode ``(key, text)`` into (key, at, window, slots); ``bits`` keeps windows it may hold."""
+def _windows(df: DataFrame, key: str, key_type: str, bits: bytes | None = None,
+             lengths: tuple[int, ...] = ()) -> DataFrame:
+    """Explode ``(key, text)`` into (key, at, window, slots); ``bits`` keeps windows it may hold.
+
+    Without ``bits``, a text that has no window gets one of all its words, with their number below zero as ``at``.
+    With them, runs of as many words as in ``lengths`` are windows too.
+    """
     fields = pa.schema([("key", pa.binary() if key_type == "binary" else pa.int64()), ("at", pa.int32()),
                         ("window", pa.int64()), ("slots", pa.list_(pa.int64()))])
 
@@ -114,16 +136,21 @@ def _windows(df: DataFrame, key: str, key_type: str, bits: bytes | None = None)
         for batch in batches:
             keys, ats, windows, slots = [], [], [], []
             for owner, text in zip(batch.column(0), batch.column(1), strict=True):
-                found, values = template_windows(text.as_py(), codes)
-                keep = found != 0
-                if held is not None:
-                    keep &= held[found >> np.uint64(64 - FILTER_BITS)] > 0
-                at = np.flatnonzero(keep)
-                if len(at):
-                    keys += [owner.as_py()] * len(at)
-                    ats.append(at)
-                    windows.append(found[at].view(np.int64))
-                    slots.append(values[at[:, None] + np.arange(WINDOW)].view(np.int64))
+                found, values, words = template_windows(text.as_py(), codes)
+                runs = [(word_runs(words, n), None) for n in lengths]
+                if held is None and not found.any() and len(words):
+                    runs = [(word_runs(words, len(words)), -len(words))]
+                for hashes, place in [(found, None), *runs]:
+                    keep = hashes != 0
+                    if held is not None:
+                        keep &= held[hashes >> np.uint64(64 - FILTER_BITS)] > 0
+                    at = np.flatnonzero(keep)
+                    if len(at):
+                        keys += [owner.as_py()] * len(at)
+                        ats.append(at if place is None else np.full(1, place))
+                        windows.append(hashes[at].view(np.int64))
+                        slots.append(values[at[:, None] + np.arange(WINDOW)].view(np.int64) if hashes is found
+                                     else np.zeros((len(at), WINDOW), np.int64))
             if keys:
                 flat = np.concatenate(slots)
                 lists = pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * WINDOW, flat.ravel())
@@ -151,13 +178,14 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame,
     """Benchmark items found in the texts of ``docs``: (digest, item_id, coverage).
 
     ``digest`` is the identity of the text, so copies are judged once. ``coverage`` is the
-    share of the item's windows found with consistent slots. Items with fewer than
-    five words, and items with null text, have no windows and are never found.
+    share of the item's windows found with consistent slots, and 1 for items found by all
+    their words. Items without any word are never found.
     """
     items = stored(_windows(benchmark.select("item_id", "text").distinct(), "item_id", "bigint"),
                    "benchmark-windows")
+    lengths = tuple(-r["at"] for r in items.where("at < 0").select("at").distinct().collect())
     texts = docs.select(text_digest().alias("digest"), "text")
-    hits = stored(_windows(texts, "digest", "binary", _window_filter(items))
+    hits = stored(_windows(texts, "digest", "binary", _window_filter(items), lengths)
                   .withColumnsRenamed({"key": "digest", "at": "doc_at", "slots": "doc_slots"}).distinct(),
                   "template-hits")
 

@@ -108,3 +108,12 @@ def test_recurring_numbers_may_change_apart(spark):
     merged = item.replace("5 in", "3 in")
     found = decontaminate.contaminated_texts(docs(spark, [(1, apart), (2, merged)]), items)
     assert [r.coverage for r in found.collect()] == [1.0, 1.0]
+
+
+def test_items_of_numbers_and_names_are_found_as_they_are(spark):
+    items = spark.createDataFrame([(1, "What is 12 + 7 * 30?"), (2, "Is 7 prime?"), (3, "Why?"), (4, "?")],
+                                  "item_id BIGINT, text STRING")
+    rows = [(1, words(1, 30) + ". What is 12 + 7 * 30? " + words(2, 9)), (2, "What is 12 + 8 * 30?"), (3, "is 7 prime"),
+            (4, "Why not?"), (5, "why"), (6, "")]
+    kept = decontaminate.drop_contaminated(docs(spark, rows), items)
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 4, 6]
