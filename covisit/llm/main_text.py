@@ -30,6 +30,13 @@ DROPPED_NAMES = frozenset("ad ads adv advert adverts advertisement sponsor spons
                           "nav navbar navigation menu breadcrumb breadcrumbs pagination pager "
                           "sidebar aside widget widgets related recommended share sharing social "
                           "footer comment comments respond disqus reply replies login search".split())
+# Names that begin or end so describe a state of the page, as in no-sidebar or comments-open.
+STATE_STARTS = frozenset("no not has with without is hide show".split())
+STATE_ENDS = frozenset("open closed enabled disabled on off".split())
+# Words behind the one that says what an element is, as in sidebar-left or comment-list.
+LAYOUT_WORDS = frozenset("left right top bottom list box wrap wrapper container area section block bar inner outer "
+                         "links items icons buttons slot unit main primary secondary".split())
+COMMENT_NAMES = frozenset(("comment", "comments", "reply", "replies", "respond", "disqus"))
 PAGE_HEADERS = frozenset("header masthead topbar".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table "
@@ -42,18 +49,32 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td"
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
                      r"|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^<>]*(?:>|\Z)", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_PART = re.compile(r"[a-z]+|[A-Z][a-z]*")
+_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+def _meanings(attributes: str) -> frozenset[str]:
+    """The last telling word of every class, id and role; names of a state say nothing."""
+    found = set()
+    for match in _NAMES.finditer(attributes):
+        for name in (match[1] or match[2] or match[3] or "").split():
+            words = [w.lower() for w in _PART.findall(name) if len(w) > 1]
+            if len(words) > 1 and (words[0] in STATE_STARTS or words[-1] in STATE_ENDS):
+                continue
+            while len(words) > 1 and words[-1] in LAYOUT_WORDS:
+                words.pop()
+            found.update(words[-1:])
+    return frozenset(found)
 
 
 class Element:
-    """One element: its tag, the words of its class, id and role, and its children in order."""
+    """One element: its tag, what its class, id and role say, and its children in order."""
 
-    __slots__ = ("children", "names", "tag")
+    __slots__ = ("children", "holds_article", "names", "tag")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
-        self.names = frozenset(p.lower() for m in _NAMES.finditer(attributes)
-                               for p in _PART.findall(m[1] or m[2] or m[3] or "")) if attributes.strip() else frozenset()
+        self.names = _meanings(attributes) if attributes.strip() else frozenset()
+        self.holds_article = False
         self.children: list[Element | str] = []
 
 
@@ -92,10 +113,35 @@ def parse(html: str) -> Element:
         elif tag not in VOID and not markup[3].endswith("/"):
             stack.append(element)
     stack[-1].children.append(html[at:])
+    _mark_article(root)
     return root
 
 
+def _mark_article(root: Element) -> None:
+    """Mark the elements around an article that would be dropped although it is longer than all that stays."""
+    nodes, sizes, kept, lost_articles = [(root, -1, False, False, False)], [], 0, []
+    for at, (element, _, in_article, lost, comment) in enumerate(nodes):  # grows on the way
+        inside = in_article or element.tag in ("article", "main")
+        sizes.append(sum(len(c.strip()) for c in element.children if isinstance(c, str)))
+        kept += 0 if lost else sizes[at]
+        parts = [c for c in element.children if isinstance(c, Element)]
+        if lost and not comment and (element.tag in ("article", "main") or any(c.tag == "h1" for c in parts)):
+            lost_articles.append(at)
+        nodes += [(c, at, inside, lost or _says_boilerplate(c, inside),
+                   comment or not c.names.isdisjoint(COMMENT_NAMES)) for c in parts]
+    if not lost_articles:
+        return
+    for at in range(len(nodes) - 1, 0, -1):
+        sizes[nodes[at][1]] += sizes[at]
+    at = max(lost_articles, key=sizes.__getitem__)
+    while at >= 0 and sizes[at] > kept:
+        nodes[at][0].holds_article = True
+        at = nodes[at][1]
+
+
 def _says_boilerplate(element: Element, in_article: bool) -> bool:
+    if element.holds_article:
+        return False
     if element.tag in DROPPED_TAGS:
         return True
     if element.tag in ("html", "body", "main"):

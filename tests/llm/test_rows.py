@@ -17,6 +17,16 @@ def test_main_text_of_a_page():
     assert main_text.main_text("<p>a<" + "<div>" * 5000 + "b") == "a<\nb"
 
 
+def test_names_around_an_article_do_not_drop_it():
+    body = "<h1>Head</h1><p>A fine long text</p><div class='comment-list'><p>First!</p></div>"
+    for page in (f"<div class='content no-sidebar'>{body}</div>", f"<div id='search-results'>{body}</div>",
+                 f"<article class='post comments-open'>{body}</article>", f"<form><article>{body}</article></form>",
+                 f"<div id='search'><main>{body}</main></div><p>(c)</p>", f"<div class='widget'>{body}</div>"):
+        assert main_text.main_text(page).startswith("Head\nA fine long text"), page
+        assert "First!" not in main_text.main_text(page)
+    assert main_text.main_text("<p>Long enough text</p><div class='sidebar-left'><article>Teaser</article></div>") == "Long enough text"
+
+
 def test_template_subtrees_are_removed_on_their_host_only(spark):
     rows = [(i, f"http://{'a' if i < 6 else 'b'}.example.com/{i}", PAGE.replace("Four", f"Page {i}")) for i in range(7)]
     rows += [(None, None, None), (0, rows[0][1], rows[0][2])]
