@@ -1,9 +1,10 @@
 """Main text of web pages by site template removal.
 
-Every page is read into a small element tree and its subtrees are hashed. Spark counts on how many
-pages of a host each subtree stands; one that recurs on many of them belongs to the site's template
-and is deleted, as are elements that say themselves that they are menus, adverts and the like.
-Plain paragraphs and headings of an article stay even if other pages repeat them.
+Every page is read into a small element tree and its subtrees are hashed. Spark counts with how many
+different contents of a host each subtree stands; one that recurs with many of them belongs to the
+site's template and is deleted, as are elements that say themselves that they are menus, adverts and
+the like. Copies of an article count once, whatever menus surround them. Plain paragraphs and headings
+of an article stay even if other pages repeat them, and so does a subtree with most of a page's text.
 """
 
 from __future__ import annotations
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 
 from covisit.llm.storage import read_corpus, stored
 
-# Pages of one host on which a subtree must stand to count as template.
+# Different contents of one host with which a subtree must stand to count as template, and their share of all.
 MIN_PAGES = 5
+MIN_SHARE = 0.02
+# A page's longest blocks, which tell its content from others.
+CONTENT_BLOCKS = 3
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe xmp noframes".split())
@@ -157,8 +161,11 @@ def _says_boilerplate(element: Element, in_article: bool) -> bool:
 def _template_candidates(root: Element) -> dict[int, int]:
     """Hash of each subtree that may be template, by the element's identity.
 
-    These are all subtrees with text but for the page's frame, and an article's plain text blocks.
+    These are all subtrees with text but for the page's frame, an article's plain text blocks, and
+    subtrees with most of the text outside links that the page's articles, or else the page, hold.
     """
+    sizes: dict[int, int] = {}
+    articles = 0
     found: dict[int, int] = {}
     done: dict[int, int] = {}
     # Depth first without recursion, as pages may nest deeply.
@@ -171,17 +178,28 @@ def _template_candidates(root: Element) -> dict[int, int]:
             stack += [(c, inside, False) for c in element.children
                       if isinstance(c, Element) and not _says_boilerplate(c, inside)]
             continue
-        digest, filled = xxhash.xxh64(element.tag), False
+        digest, filled, size = xxhash.xxh64(element.tag), False, 0
         for child in element.children:
             part = " ".join(child.split()) if isinstance(child, str) else str(done.get(id(child), ""))
             filled |= bool(part)
+            size += len(part) if isinstance(child, str) else sizes.get(id(child), 0)
             digest.update(part + "\0")
+        sizes[id(element)] = 0 if element.tag == "a" else size
+        if element.tag in ("article", "main") and not in_article:
+            articles += size
         if filled:
             done[id(element)] = digest.intdigest() - (1 << 63)
             frame = element.tag in ("html", "body", "article", "main")
             if not frame and not (in_article and (element.tag in TEXT_BLOCKS or element.tag not in BLOCKS)):
                 found[id(element)] = done[id(element)]
-    return found
+    most = (articles or sizes[id(root)]) / 2
+    return {element: part for element, part in found.items() if sizes[element] <= most}
+
+
+def _content(html: str) -> int:
+    """Identity of a page's content, whatever short menus and adverts stand around it."""
+    blocks = sorted(main_text(html).split("\n"), key=lambda b: (len(b), b))[-CONTENT_BLOCKS:]
+    return xxhash.xxh64_intdigest("\n".join(blocks)) - (1 << 63)
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
@@ -236,12 +254,13 @@ def with_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Add ``text``, the main text of ``html``, to every row of ``pages(url, html, ...)``.
 
     A page without html has an empty text. Pages without a url share one unnamed host.
-    Repeated pages keep their rows and count once for the template.
+    Repeated pages and contents keep their rows and count once for the template.
     """
 
-    @F.pandas_udf("array<bigint>")
-    def subtrees(htmls: pd.Series) -> pd.Series:
-        return htmls.map(lambda h: sorted(set(_template_candidates(parse(h or "")).values())))
+    @F.pandas_udf("content bigint, parts array<bigint>")
+    def subtrees(htmls: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"content": [_content(h or "") for h in htmls],
+                             "parts": [sorted(set(_template_candidates(parse(h or "")).values())) for h in htmls]})
 
     @F.pandas_udf("string")
     def text(htmls: pd.Series, templates: pd.Series) -> pd.Series:
@@ -250,10 +269,12 @@ def with_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
     host = F.coalesce(F.regexp_extract("url", "^[a-zA-Z]+://([^/?#]+)", 1), F.lit(""))
     page = F.unhex(F.md5(F.coalesce("html", F.lit("")).cast("binary")))
-    parts = stored(pages.select(host.alias("_host"), page.alias("_page"), subtrees("html").alias("parts"))
-                   .select("_host", "_page", F.explode("parts").alias("part")).distinct(), "subtrees")
-    template = stored(parts.groupBy("_host", "part").count().where(F.col("count") >= min_pages)
-                      .select("_host", "part"), "templates")
+    parts = stored(pages.select(host.alias("_host"), page.alias("_page"), subtrees("html").alias("s"))
+                   .select("_host", "_page", "s.content", F.explode_outer("s.parts").alias("part")).distinct(), "subtrees")
+    hosts = parts.groupBy("_host").agg(F.count_distinct("content").alias("contents"))
+    template = stored(parts.where("part IS NOT NULL").groupBy("_host", "part").agg(F.count_distinct("content").alias("count"))
+                      .where(F.col("count") >= min_pages).join(hosts, "_host")
+                      .where(F.col("count") >= MIN_SHARE * F.col("contents")).select("_host", "part"), "templates")
     by_page = stored(parts.join(template, ["_host", "part"]).groupBy("_host", "_page")
                      .agg(F.collect_set("part").alias("_template")), "page-templates")
     kept = [c for c in pages.columns if c != "text"]

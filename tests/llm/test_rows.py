@@ -37,6 +37,15 @@ def test_template_subtrees_are_removed_on_their_host_only(spark):
     assert [r.text for r in found if r.page_id is None] == [""]
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    body = "<div class='entry-content'><p>The first long paragraph</p><p>And a second long one</p><p>Then a third one</p></div>"
+    pages = [f"<article><p>Menu {i}</p>{body}</article>" for i in range(6)] + [f"<p>Ad {i}</p>{body}" for i in range(6)]
+    rows = [(i, f"http://{i // 6}.example.com/{i}", page) for i, page in enumerate(pages)]
+    found = main_text.with_main_text(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")).collect()
+    assert len(found) == 12
+    assert all(r.text.endswith("The first long paragraph\nAnd a second long one\nThen a third one") for r in found)
+
+
 def test_personal_data_spans(spark):
     # All numbers and addresses are made up.
     text = ("é mail a.b@mail.example.org_x@c.de, ip 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111 "
