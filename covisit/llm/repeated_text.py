@@ -5,8 +5,8 @@ the arrays hold those at anchors: in every window of LENGTH bytes, the place who
 hash lowest. Equal windows have equal anchors, so no repeat is missed, with a suffix for
 about every 185 bytes of text.
 
-Documents come in batches. Each gets its own array, sorted by suffix, which is merge-scanned against
-the arrays of earlier batches for suffixes that they share; two arrays of equal rank
+Documents come in batches. Each gets its own array, which is joined with the arrays of
+earlier batches on equal suffixes to find those that they share; two arrays of equal rank
 merge into one of the next, so n batches leave about log n arrays. Shared suffixes
 are then extended: an anchor stands for a cell, the text of all windows that chose it. Cells
 that recur are repeats as a whole; in the others each window is compared by its hash, if the half of it
