@@ -1,0 +1,23 @@
+"""Joining rows with what their groups have in common, when one group may hold most of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A group is hot when it holds over one row in so many, so there are never more hot groups than this.
+SHARE = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: list[str]) -> DataFrame:
+    """Join ``rows`` with ``groups``, one row per ``key``, whose column ``n`` counts the key's rows.
+
+    Hot groups are broadcast and their rows stay where they are; all others are joined as the
+    planner sees fit, with at most a thousandth of the rows on any key.
+    """
+    least = (rows.count() // SHARE) + 1
+    hot = groups.where(F.col("n") > least)
+    if hot.isEmpty():
+        return rows.join(groups, key)
+    rest = rows.join(F.broadcast(hot.select(*key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(rest.join(groups.where(F.col("n") <= least), key))
