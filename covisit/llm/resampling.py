@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from covisit.llm.storage import read_corpus, stored
 
 BUCKETS = 10_000
-# Frequent words, and as many pairs, sent to all tasks; each has at most HEAD_BYTES bytes.
-HEAD_SIZE, HEAD_BYTES = 20_000, 64
+# A word or pair is frequent if it is at least one in so many, so there are never more of them than this.
+# All are sent to every task if they have at most HEAD_BYTES bytes.
+HEAD_SIZE, HEAD_BYTES = 50_000, 64
 # Different words that a task counts before it passes the counts on.
 _COUNTED = 500_000
 MIN_WORDS, PERCENT, SEED = 20, 10, 2024
@@ -45,8 +46,8 @@ class Head(dict):
         return zlib.crc32(key)
 
 
-def frequent(texts: DataFrame, run: int, size: int = HEAD_SIZE) -> list[bytes]:
-    """The ``size`` most frequent runs of ``run`` words in all of ``texts(text)``, as UTF-8."""
+def frequent(texts: DataFrame, run: int) -> list[bytes]:
+    """All runs of ``run`` words that are at least one in HEAD_SIZE in ``texts(text)``, as UTF-8."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -64,9 +65,10 @@ def frequent(texts: DataFrame, run: int, size: int = HEAD_SIZE) -> list[bytes]:
                     yield taken()
         yield taken()
 
-    counts = (texts.select(F.col("text").cast("binary")).mapInArrow(scan, "run binary, n bigint")
-              .where(F.octet_length("run") <= HEAD_BYTES).groupBy("run").agg(F.sum("n").alias("n")))
-    return [bytes(r["run"]) for r in counts.orderBy(F.desc("n"), "run").limit(size).collect()]
+    counts = stored(texts.select(F.col("text").cast("binary")).mapInArrow(scan, "run binary, n bigint")
+                    .groupBy("run").agg(F.sum("n").alias("n")), "word-counts")
+    least = (counts.agg(F.sum("n")).first()[0] or 0) / HEAD_SIZE
+    return [bytes(r["run"]) for r in counts.where((F.col("n") >= least) & (F.octet_length("run") <= HEAD_BYTES)).collect()]
 
 
 def features(words: list[bytes], longest: int, heads: list[Head]) -> np.ndarray:

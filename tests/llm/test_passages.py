@@ -49,7 +49,7 @@ def test_run_hashes_follow_their_definition():
 
 
 @pytest.mark.parametrize("window", [8, 50])
-@pytest.mark.parametrize("share", [1000, 4])
+@pytest.mark.parametrize("share", [1000, 20])
 def test_removed_words_equal_the_plain_version(spark, monkeypatch, window, share):
     monkeypatch.setattr(skew, "SHARE", share)
     pick = random.Random(window)
