@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covisit.plans import (
     approx_jobs,
+    delivery_jobs,
     history_jobs,
     publish_jobs,
+    recommendation_jobs,
     row_count_jobs,
     serving_jobs,
     similarity_jobs,
@@ -25,7 +27,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 def available_jobs() -> dict[str, Job]:
     """Every public ``(spark, data_dir) -> DataFrame`` job, by function name."""
     modules = [similarity_jobs, view_stats_jobs, row_count_jobs, history_jobs, topic_jobs,
-               publish_jobs, serving_jobs, snapshot_jobs, approx_jobs, replays]
+               publish_jobs, serving_jobs, snapshot_jobs, approx_jobs,
+               recommendation_jobs, delivery_jobs, replays]
     jobs: dict[str, Job] = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):

@@ -70,10 +70,23 @@ SIMILAR_REQUESTS = T.StructType([
 # Published view messages: topic records with the id of the call behind them (NULL: none).
 PUBLISHED_MESSAGES = T.StructType([*VIEW_MESSAGES.fields, T.StructField("request_id", T.LongType())])
 
+# Records of the view topic with their append time and, from a record header, the id of the call behind them (NULL: none).
+VIEW_DELIVERIES = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("appended_at", T.TimestampType()),
+    T.StructField("msg_ts", T.TimestampType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "view_messages": VIEW_MESSAGES,
     "doc_views": DOC_VIEWS,
     "pair_history": PAIR_HISTORY,
     "view_requests": VIEW_REQUESTS,
     "similar_requests": SIMILAR_REQUESTS,
+    "view_deliveries": VIEW_DELIVERIES,
 }
