@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from covisit.llm import passages, skew
+from covisit.llm import passages
+from covisit.operators import skew
 
 SCHEMA = "doc_id BIGINT, version INT, text STRING, anchors STRING, n_removed INT"
 
