@@ -27,17 +27,17 @@ BLOCK = 32
 def neighbour_blocks(scores: DataFrame, block: int = BLOCK) -> DataFrame:
     """Each document's neighbours, best first, in blocks: ``document_id, block, best, similar``."""
     order = Window.partitionBy("document_id").orderBy(F.desc("jaccard"), "similar_id")
-    placed = both_directions(scores).withColumn("block", F.floor((F.row_number().over(order) - 1) / block))
-    return placed.groupBy("document_id", "block").agg(
-        F.max("jaccard").alias("best"), F.collect_list(F.struct("similar_id", "jaccard")).alias("similar"))
+    placed = both_directions(scores).withColumn("place", F.row_number().over(order))
+    return placed.groupBy("document_id", F.floor((F.col("place") - 1) / block).alias("block")).agg(
+        F.max("jaccard").alias("best"), F.collect_list(F.struct("place", "similar_id", "jaccard")).alias("similar"))
 
 
 def _candidates(asked: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Neighbours in the blocks that each reader asks for: ``user_id, document_id, why``."""
+    """Neighbours in the blocks that each reader asks for, up to place ``reach``: ``user_id, document_id, why``."""
     key = ["document_id", "block"]
     wanted = asked.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     found = join_groups(asked, blocks.drop("best").join(wanted, key), key)
-    return (found.select("user_id", "document_id", F.explode("similar").alias("s"))
+    return (found.select("user_id", "document_id", "reach", F.explode("similar").alias("s")).where("s.place <= reach")
             .select("user_id", F.col("s.similar_id").alias("document_id"),
                     F.struct("s.jaccard", (-F.col("document_id")).alias("of")).alias("why")))
 
@@ -62,18 +62,18 @@ def recommend(views: DataFrame, k: int = TOP_K, block: int = BLOCK) -> DataFrame
     edges = distinct_edges(views).checkpoint()
     scores = scores_from_overlaps(overlap_counts(edges, reader_rows=valid_views(views)))
     blocks = neighbour_blocks(scores, block).checkpoint()
-    start = edges.withColumn("block", F.lit(0).cast("bigint"))
-    best = _best_unread(_candidates(start, blocks), edges, k)
+    reach = reader_degrees(edges).select("user_id", (F.col("documents") + k - 1).alias("reach"))
+    asked = edges.join(reach, "user_id")
+    best = _best_unread(_candidates(asked.withColumn("block", F.lit(0).cast("bigint")), blocks), edges, k)
 
-    last_block = F.floor((F.col("documents") + k - 2) / block)
-    heavy = reader_degrees(edges).select("user_id", last_block.alias("last")).where("last > 0")
+    heavy = asked.where(F.col("reach") > block)
     if not heavy.isEmpty():
         best = best.checkpoint()
         least = best.where(F.col("rank") == k).select("user_id", F.col("why.jaccard").alias("least"))
-        asked = edges.join(heavy.join(least, "user_id", "left"), "user_id")
-        more = (asked.join(blocks.where("block > 0").select("document_id", "block", "best"), "document_id")
-                .where((F.col("block") <= F.col("last")) & (F.col("best") >= F.coalesce("least", F.lit(0.0))))
-                .select("user_id", "document_id", "block"))
+        more = (heavy.join(least, "user_id", "left")
+                .join(blocks.where("block > 0").select("document_id", "block", "best"), "document_id")
+                .where((F.col("block") * block < F.col("reach")) & (F.col("best") >= F.coalesce("least", F.lit(0.0))))
+                .select("user_id", "document_id", "reach", "block"))
         found = _candidates(more.checkpoint(), blocks).unionByName(best.drop("rank"))
         best = _best_unread(found, edges, k)
     return best.select("user_id", "rank", "document_id", F.col("why.jaccard").alias("score"), (-F.col("why.of")).alias("because_of"))
