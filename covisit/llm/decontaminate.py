@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.llm.storage import read_corpus, stored, text_digest
+from covisit.llm.storage import read_corpus, stored, text_digest, unused_name
 
 WINDOW = 5
 MIN_COVERAGE = 0.5
@@ -207,10 +207,11 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Leave out documents that hold a benchmark item; rows without a text stay."""
-    leaks = stored(contaminated_texts(docs, benchmark).select(F.col("digest").alias("_leak")).distinct(),
+    """Leave out documents that hold a benchmark item; rows without a text and all columns of ``docs`` stay."""
+    leak = unused_name(docs, "_leak")
+    leaks = stored(contaminated_texts(docs, benchmark).select(F.col("digest").alias(leak)).distinct(),
                    "contaminated")
-    return docs.join(leaks, text_digest() == F.col("_leak"), "left_anti")
+    return docs.join(leaks, text_digest() == F.col(leak), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.llm.storage import read_corpus, stored
+from covisit.llm.storage import read_corpus, stored, unused_name
 
 # Different contents of one host with which a subtree must stand to count as template, and their share of all.
 MIN_PAGES = 5
@@ -267,19 +267,21 @@ def with_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
         return pd.Series([main_text(h, frozenset(() if t is None else t))
                           for h, t in zip(htmls, templates, strict=True)], dtype=object)
 
+    # Names that the caller's own columns don't have.
+    host_name, page_name, template_name = (unused_name(pages, n) for n in ("_host", "_page", "_template"))
     host = F.coalesce(F.regexp_extract("url", "^[a-zA-Z]+://([^/?#]+)", 1), F.lit(""))
     page = F.unhex(F.md5(F.coalesce("html", F.lit("")).cast("binary")))
-    parts = stored(pages.select(host.alias("_host"), page.alias("_page"), subtrees("html").alias("s"))
-                   .select("_host", "_page", "s.content", F.explode_outer("s.parts").alias("part")).distinct(), "subtrees")
-    hosts = parts.groupBy("_host").agg(F.count_distinct("content").alias("contents"))
-    template = stored(parts.where("part IS NOT NULL").groupBy("_host", "part").agg(F.count_distinct("content").alias("count"))
-                      .where(F.col("count") >= min_pages).join(hosts, "_host")
-                      .where(F.col("count") >= MIN_SHARE * F.col("contents")).select("_host", "part"), "templates")
-    by_page = stored(parts.join(template, ["_host", "part"]).groupBy("_host", "_page")
-                     .agg(F.collect_set("part").alias("_template")), "page-templates")
+    parts = stored(pages.select(host.alias(host_name), page.alias(page_name), subtrees("html").alias("s"))
+                   .select(host_name, page_name, "s.content", F.explode_outer("s.parts").alias("part")).distinct(), "subtrees")
+    hosts = parts.groupBy(host_name).agg(F.count_distinct("content").alias("contents"))
+    template = stored(parts.where("part IS NOT NULL").groupBy(host_name, "part").agg(F.count_distinct("content").alias("count"))
+                      .where(F.col("count") >= min_pages).join(hosts, host_name)
+                      .where(F.col("count") >= MIN_SHARE * F.col("contents")).select(host_name, "part"), "templates")
+    by_page = stored(parts.join(template, [host_name, "part"]).groupBy(host_name, page_name)
+                     .agg(F.collect_set("part").alias(template_name)), "page-templates")
     kept = [c for c in pages.columns if c != "text"]
-    return (pages.select(*kept, host.alias("_host"), page.alias("_page"))
-            .join(by_page, ["_host", "_page"], "left").select(*kept, text("html", "_template").alias("text")))
+    return (pages.select(*kept, host.alias(host_name), page.alias(page_name))
+            .join(by_page, [host_name, page_name], "left").select(*kept, text("html", template_name).alias("text")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

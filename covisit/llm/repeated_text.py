@@ -201,7 +201,8 @@ def _stretches(cells: DataFrame) -> DataFrame:
     ranges = F.array(
         F.when(F.col("in_left"), F.struct(F.col("place.first").alias("first"), F.least("place.last", middle).alias("last"))),
         F.when(F.col("in_right"), F.struct(F.greatest("place.first", middle + 1).alias("first"), F.col("place.last").alias("last"))))
-    return stored(cells.withColumn("in_left", shared(left)).withColumn("in_right", shared(right))
+    # Both counts are taken where the suffix is, so that the cells are moved once.
+    return stored(cells.repartition("suffix").withColumn("in_left", shared(left)).withColumn("in_right", shared(right))
                   .select("place.digest", (F.col("n") == 1).alias("single"), F.explode(F.array_compact(ranges)).alias("r"))
                   .select(F.monotonically_increasing_id().alias("no"), "digest", "r.first", "r.last", "single"), "stretches")
 

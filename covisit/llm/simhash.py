@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covisit.llm.components import connected_components
-from covisit.llm.storage import read_corpus, stored, text_digest
+from covisit.llm.storage import read_corpus, stored, text_digest, unused_name
 
 # Fingerprints compared in one run of equal keys; larger buckets are split over a grid of blocks.
 BLOCK_ROWS = 2_000
@@ -220,17 +220,19 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Documents without an id can't be told apart by it; where a group has only such
     rows, the one with the smallest text digest stays. Repeated rows count as copies.
+    All columns of ``docs`` stay, whatever their names.
     """
+    digest, kept_id, kept_digest = (unused_name(docs, n) for n in ("_digest", "_kept_id", "_kept_digest"))
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     # Any link joins whole fingerprints, so (component_id, or fp without one) names the group.
     group = F.coalesce(F.col("component_id"), F.col("fp"))
     kept = (groups.groupBy(F.col("component_id").isNull().alias("no_id"), group.alias("group"))
             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("row"))
-            .select(F.col("row.doc_id").alias("_kept_id"), F.col("row.digest").alias("_kept_digest")))
-    marked = docs.withColumn("_digest", text_digest())
-    return (marked.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id"))
-                        & (F.col("_digest") == F.col("_kept_digest")), "left_semi")
-            .dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
+            .select(F.col("row.doc_id").alias(kept_id), F.col("row.digest").alias(kept_digest)))
+    marked = docs.withColumn(digest, text_digest())
+    return (marked.join(kept, F.col("doc_id").eqNullSafe(F.col(kept_id))
+                        & (F.col(digest) == F.col(kept_digest)), "left_semi")
+            .dropDuplicates(["doc_id", digest]).drop(digest))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

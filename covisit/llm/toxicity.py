@@ -29,7 +29,6 @@ SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine ihr tu
 MAX_TRAINING_ROWS = 40_000
 # Likelihood-ratio statistic from which a term counts as typical of toxic texts.
 MIN_EVIDENCE = 18.0
-MAX_TERMS = 5_000
 DECISION = 0.3
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -91,8 +90,8 @@ def features(text: str | None, weights: _Weights) -> list[float]:
 def typical_terms(labelled: DataFrame) -> dict[str, float]:
     """Terms of ``labelled(text, label)`` that mark toxic texts, with their log odds.
 
-    Every term's document counts are summed in Spark; only terms with strong evidence,
-    at most ``MAX_TERMS``, come back.
+    Every term's document counts are summed in Spark; only terms with strong evidence come
+    back. Each needs several toxic texts of the sample, whose rows are limited, so their number is too.
     """
 
     @F.pandas_udf("array<string>")
@@ -112,8 +111,7 @@ def typical_terms(labelled: DataFrame) -> dict[str, float]:
     found = (labelled.select("label", F.explode(terms("text")).alias("term"))
              .groupBy("term").agg(F.sum("label").cast("double").alias("a"), F.count("*").alias("n"))
              .select("term", gain.alias("gain"), odds.alias("odds"))
-             .where((F.col("gain") >= MIN_EVIDENCE) & (F.col("odds") > 1.5))
-             .orderBy(F.desc("gain"), "term").limit(MAX_TERMS))
+             .where((F.col("gain") >= MIN_EVIDENCE) & (F.col("odds") > 1.5)))
     return {r["term"]: r["odds"] for r in found.collect()}
 
 

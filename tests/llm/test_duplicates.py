@@ -57,6 +57,15 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.drop_near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_columns_of_any_name_stay(spark):
+    names = ["_leak", "_digest", "_kept_id", "__kept_digest"]
+    rows = [(1, words(1, 60), *"abcd"), (2, words(1, 60), *"efgh"), (3, ITEM, *"ijkl")]
+    table = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    items = spark.createDataFrame([(1, ITEM)], "item_id BIGINT, text STRING")
+    assert sorted(tuple(r) for r in simhash.drop_near_duplicates(table).collect()) == [rows[0], rows[2]]
+    assert sorted(tuple(r) for r in decontaminate.drop_contaminated(table, items).collect()) == rows[:2]
+
+
 def brute_force(rows):
     texts = [(t or "").encode() for _, t in rows]
     seen = {}

@@ -37,6 +37,12 @@ def test_template_subtrees_are_removed_on_their_host_only(spark):
     assert [r.text for r in found if r.page_id is None] == [""]
 
 
+def test_page_columns_of_any_name_stay(spark):
+    pages = spark.createDataFrame([("http://a.example.com/1", PAGE, "x", "y", "z")], ["url", "html", "_host", "_page", "_template"])
+    found = main_text.with_main_text(pages).collect()
+    assert [tuple(r)[2:5] for r in found] == [("x", "y", "z")] and found[0].text.startswith("Head")
+
+
 def test_copies_of_an_article_are_no_template(spark):
     body = "<div class='entry-content'><p>The first long paragraph</p><p>And a second long one</p><p>Then a third one</p></div>"
     pages = [f"<article><p>Menu {i}</p>{body}</article>" for i in range(6)] + [f"<p>Ad {i}</p>{body}" for i in range(6)]
