@@ -42,10 +42,14 @@ def approx_top_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs with the highest estimated similarity.
 
     Candidates share at least one of ``TOP_BANDS`` reader-hash minima, which weakly related
-    pairs seldom do and related ones nearly always.
+    pairs seldom do and related ones nearly always. Where that gives too few pairs, the catalogue has hardly any
+    related ones, and all pairs with a common reader are scored instead.
     """
-    scores = K.approx_strong_pairs(views(spark, data_dir), bands=TOP_BANDS, rows=1)
-    top = R.top_pairs(scores.withColumnRenamed("approx_jaccard", "jaccard"), TOP_K)
+    v = views(spark, data_dir)
+    scores = K.approx_strong_pairs(v, bands=TOP_BANDS, rows=1)
+    top = R.top_pairs(scores.withColumnRenamed("approx_jaccard", "jaccard"), TOP_K).checkpoint()
+    if top.count() < TOP_K:
+        top = R.top_pairs(S.distinct_similarity(v), TOP_K)
     return top.withColumnRenamed("jaccard", "approx_jaccard")
 
 

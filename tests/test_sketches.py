@@ -100,3 +100,13 @@ def test_weak_catalogue_top_list_falls_back_to_all_pairs(spark, tmp_path):
     top = approx_jobs.approx_top_similar_pairs(spark, str(folder)).collect()
     assert [r["rank"] for r in top] == list(range(1, 11))
     assert all(want[(r[1], r[2])] >= s10 - 0.1 for r in top)
+
+
+def test_ten_pairs_are_listed_even_if_none_is_related(spark, tmp_path):
+    # Made-up views: twelve pairs of documents, each with one common reader among 201.
+    rows = [(d, f"r{d}-{i}") for d in range(24) for i in range(100)] + [(d, f"both-{d // 2}") for d in range(24)]
+    folder = tmp_path / "unrelated"
+    views_df(spark, [(0, d, u) for d, u in rows], with_batch=True).write.parquet(str(folder / "doc_views.parquet"))
+    top = approx_jobs.approx_top_similar_pairs(spark, str(folder)).collect()
+    assert [r["rank"] for r in top] == list(range(1, 11))
+    assert {(r[1], r[2]) for r in top} < {(d, d + 1) for d in range(0, 24, 2)}
