@@ -15,7 +15,7 @@ that holds the anchor's longer side recurs.
 
 from __future__ import annotations
 
-import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -134,12 +134,19 @@ _ARRAY = "suffix binary, digest binary, first int, last int, lead int, cell bigi
 
 
 def suffix_array(texts: DataFrame) -> DataFrame:
-    """Sampled suffixes of ``texts(digest, text)`` with their cells."""
+    """Sampled suffixes of ``texts(digest, text)`` with their cells.
+
+    Two copies show that a text recurs, so a task leaves out any further ones that it meets.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: Counter = Counter()
         for batch in batches:
             digests = batch.column(0).to_numpy(zero_copy_only=False)
-            data_of = [t or b"" for t in batch.column(1).to_pylist()]
+            data_of = []
+            for digest, text in zip(digests, batch.column(1), strict=True):
+                met[digest] += 1
+                data_of.append(text.as_py() or b"" if met[digest] <= 2 else b"")
             for data, valid, owner, (start, offset) in _blocks(data_of):
                 anchor, first, last, cell, halves = anchors(data, valid)
                 piece = np.searchsorted(start, first, "right") - 1
@@ -261,10 +268,12 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
                 .select(F.shiftright("place", 9).alias("no"), F.col("place").bitwiseAND(F.lit(511)).cast("int").alias("at"))
                 .join(stretches.where("single").select("no", "digest", "first"), "no")
                 .select("digest", (F.col("first") + F.col("at")).alias("first")).withColumn("last", F.col("first")))
-    spans = (whole.select("digest", "first", "last").union(repeated).distinct().groupBy("digest")
-             .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    spans = stored(whole.select("digest", "first", "last").union(repeated).distinct().groupBy("digest")
+                   .agg(F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
+    # The short list of texts comes first: while it is small, only these texts are moved.
+    cut_short = bodies.join(stored(spans.select("digest"), "texts-to-cut"), "digest", "left_semi")
     cut = F.pandas_udf(_cut, "n_removed bigint, n_spans bigint, kept binary")
-    return bodies.join(spans, "digest").select("digest", cut("text", "spans").alias("cut")).select("digest", "cut.*")
+    return cut_short.join(spans, "digest").select("digest", cut("text", "spans").alias("cut")).select("digest", "cut.*")
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,7 @@ def brute_force(rows):
 
 def test_repeated_strings_are_removed(spark):
     rows = corpus() + [(20, "é" * 150 + words(1, 400)[7:500] + "tail"), (21, words(9, 60)[:399]), (22, words(9, 60)[:399])]
+    rows += [(30 + i, words(12, 120)) for i in range(9)]
     want = {text: kept for text, kept in brute_force(rows) if text != kept}
     for batches in (1, 4):
         cuts = repeated_text.remove_repeats(docs(spark, rows), batches).collect()
