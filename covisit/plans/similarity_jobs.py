@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covisit.operators import bounded as B
 from covisit.operators import edges as E
 from covisit.operators import ranking as R
 from covisit.operators import similarity as S
@@ -114,8 +115,14 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("jaccard").alias("max_jaccard"))
 
 
+def bounded_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar pairs, found without forming every co-viewed pair."""
+    return B.bounded_top_pairs(views(spark, data_dir)).pairs
+
+
 # Jobs of this module that take (spark, data_dir).
 JOBS = (
+    "bounded_top_pairs",
     "distinct_similarity",
     "top_similar_pairs",
     "pair_overlap_counts",
