@@ -262,18 +262,16 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     by_text = stretches.groupBy("digest").agg(F.collect_list(F.struct("no", "first", "last")).alias("stretches"))
     needed = stored(whole.select("digest").union(stretches.select("digest")).distinct(), "texts-with-repeats")
     bodies = stored(texts.join(needed, "digest", "left_semi").select("digest", F.col("text").cast("binary").alias("text"))
-                    .dropDuplicates(["digest"]), "texts")
-    windows = _window_hashes(bodies.join(by_text, "digest").select("text", "stretches"))
+                    .dropDuplicates(["digest"]).join(by_text, "digest", "left"), "texts")  # moved once for both
+    windows = _window_hashes(bodies.where("stretches IS NOT NULL").select("text", "stretches"))
     repeated = (windows.withColumn("n", F.count("*").over(Window.partitionBy("window"))).where("n > 1")
                 .select(F.shiftright("place", 9).alias("no"), F.col("place").bitwiseAND(F.lit(511)).cast("int").alias("at"))
                 .join(stretches.where("single").select("no", "digest", "first"), "no")
                 .select("digest", (F.col("first") + F.col("at")).alias("first")).withColumn("last", F.col("first")))
-    spans = stored(whole.select("digest", "first", "last").union(repeated).distinct().groupBy("digest")
-                   .agg(F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
-    # The short list of texts comes first: while it is small, only these texts are moved.
-    cut_short = bodies.join(stored(spans.select("digest"), "texts-to-cut"), "digest", "left_semi")
+    spans = (whole.select("digest", "first", "last").union(repeated).distinct().groupBy("digest")
+             .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     cut = F.pandas_udf(_cut, "n_removed bigint, n_spans bigint, kept binary")
-    return cut_short.join(spans, "digest").select("digest", cut("text", "spans").alias("cut")).select("digest", "cut.*")
+    return bodies.join(spans, "digest").select("digest", cut("text", "spans").alias("cut")).select("digest", "cut.*")
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
