@@ -9,6 +9,7 @@ from covisit.operators import bounded as B
 from covisit.operators import edges as E
 from covisit.operators import ranking as R
 from covisit.operators import similarity as S
+from covisit.operators.groups import related_groups
 from covisit.sources.tables import read_table
 
 # Unique-reader Jaccard of every co-viewed pair, written for DuckDB.
@@ -120,8 +121,14 @@ def bounded_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.bounded_top_pairs(views(spark, data_dir)).pairs
 
 
+def related_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue in groups of documents that are read together, for topic pages."""
+    return related_groups(S.distinct_similarity(views(spark, data_dir)))
+
+
 # Jobs of this module that take (spark, data_dir).
 JOBS = (
+    "related_document_groups",
     "bounded_top_pairs",
     "distinct_similarity",
     "top_similar_pairs",
