@@ -9,6 +9,7 @@ from covisit.operators.edges import edge_history
 from covisit.operators.ranking import rank_neighbours
 from covisit.operators.recommend import recommend
 from covisit.operators.similarity import neighbour_scores
+from covisit.operators.triples import MIN_READERS, also_read
 from covisit.plans.similarity_jobs import views
 from covisit.settings import TOP_K
 from covisit.sources.snapshots import checkpoint_base
@@ -48,6 +49,19 @@ FROM trials t LEFT JOIN lists ON lists.d = t.document_id AND lists.s = t.next_id
 GROUP BY t.document_id
 """
 
+# Sets of three documents that enough readers have read, seen from each of their pairs.
+READERS_OF_BOTH_ALSO_READ_SQL = f"""
+WITH e AS (SELECT DISTINCT document_id AS d, user_id AS u FROM doc_views WHERE document_id IS NOT NULL AND user_id IS NOT NULL),
+p AS (SELECT x.d AS a, y.d AS b, count(*) AS n FROM e x JOIN e y ON x.u = y.u AND x.d < y.d GROUP BY 1, 2),
+t AS (SELECT x.d AS a, y.d AS b, z.d AS c, count(*) AS n FROM e x JOIN e y ON x.u = y.u AND x.d < y.d
+      JOIN e z ON y.u = z.u AND y.d < z.d GROUP BY 1, 2, 3 HAVING count(*) >= {MIN_READERS}),
+m AS (SELECT a, b, c, n FROM t UNION ALL SELECT a, c, b, n FROM t UNION ALL SELECT b, c, a, n FROM t),
+aud AS (SELECT d, count(*) AS n FROM e GROUP BY d)
+SELECT m.a AS doc_a, m.b AS doc_b, m.c AS also_read, m.n AS readers, m.n / p.n AS confidence,
+       m.n / p.n / (aud.n / (SELECT count(DISTINCT u) FROM e)) AS lift
+FROM m JOIN p ON p.a = m.a AND p.b = m.b JOIN aud ON aud.d = m.c
+"""
+
 
 def evaluate_lists(landed: DataFrame, k: int = TOP_K) -> DataFrame:
     """Hold out each reader's last document and look it up in the list of the one before it.
@@ -83,8 +97,14 @@ def evaluate_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_lists(read_table(spark, data_dir, "doc_views"))
 
 
+def readers_of_both_also_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggestions for someone who has opened two documents: what at least five readers of both also read."""
+    return also_read(views(spark, data_dir))
+
+
 # Jobs of this module that take (spark, data_dir).
 JOBS = (
     "reader_recommendations",
     "evaluate_similar_documents",
+    "readers_of_both_also_read",
 )
