@@ -5,9 +5,9 @@ the arrays hold those at anchors: in every window of LENGTH bytes, the place who
 hash lowest. Equal windows have equal anchors, so no repeat is missed, with a suffix for
 about every 185 bytes of text.
 
-Documents come in batches. Each gets its own array, which is joined with the arrays of
-earlier batches on equal suffixes to find those that they share; two arrays of equal rank
-merge into one of the next, so n batches leave about log n arrays. Shared suffixes
+Documents come in batches. Each gets its own array, whose sorted suffixes are merged with the levels of
+earlier batches to find those that they share; two levels of equal rank
+merge into one of the next, so n batches leave about log n levels. Shared suffixes
 are then extended: an anchor stands for a cell, the text of all windows that chose it. Cells
 that recur are repeats as a whole; in the others each window is compared by its hash, if the half of it
 that holds the anchor's longer side recurs.
@@ -22,10 +22,11 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covisit.llm.storage import read_corpus, stored, text_digest
+from covisit.operators.skew import join_groups
 
 LENGTH = 400
 DEPTH = 32
@@ -164,39 +165,43 @@ def suffix_array(texts: DataFrame) -> DataFrame:
 
 
 class SuffixIndex:
-    """Sorted suffix arrays of ranks 0, 1, 2...; an array of rank r holds 2**r batches."""
+    """Sorted suffixes in levels of ranks 0, 1, 2...; a level of rank r holds those of 2**r batches, each once.
+
+    What stands at the suffixes stays in a table of its batch, so sorting and merging move the suffixes alone,
+    and a suffix that very many texts have is one row.
+    """
 
     def __init__(self):
         self.levels: list[tuple[int, DataFrame]] = []
+        self.arrays: list[DataFrame] = []
         self.shared: list[DataFrame] = []
 
     @staticmethod
-    def _sorted(array: DataFrame) -> DataFrame:
-        return stored(array.repartition("suffix").sortWithinPartitions("suffix"), "suffix-array")
+    def _sorted(suffixes: DataFrame) -> DataFrame:
+        """Each suffix once with its number of places, in order within every partition."""
+        return stored(suffixes.groupBy("suffix").agg(F.sum("n").alias("n")).sortWithinPartitions("suffix"), "suffixes")
 
     def add(self, texts: DataFrame) -> None:
         """Index a batch; remember the suffixes that it repeats or shares with earlier batches."""
-        array = self._sorted(suffix_array(texts))
-        found = array.groupBy("suffix").count().where("count > 1").select("suffix")
-        own = array.select("suffix")
+        array = stored(suffix_array(texts), "suffix-array")
+        own = self._sorted(array.select("suffix", F.lit(1).alias("n")))
+        found = own.where("n > 1")
         for _, level in self.levels:
             found = found.union(own.join(level.select("suffix"), "suffix", "left_semi"))
-        self.shared.append(stored(found.distinct(), "shared-suffixes"))
-        self.levels.append((0, array))
+        self.shared.append(found)
+        self.arrays.append(array)
+        self.levels.append((0, own))
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (rank, a), (_, b) = self.levels.pop(), self.levels.pop()
             self.levels.append((rank + 1, self._sorted(a.union(b))))
 
     def repeated_cells(self) -> DataFrame:
         """All cells at suffixes that occur more than once."""
-        shared = self.shared[0]
-        for more in self.shared[1:]:
-            shared = shared.union(more)
-        arrays = [level.join(shared.distinct(), "suffix", "left_semi") for _, level in self.levels]
-        cells = arrays[0]
-        for more in arrays[1:]:
-            cells = cells.union(more)
-        return cells
+        shared, cells = self.shared[0], self.arrays[0]
+        for more, array in zip(self.shared[1:], self.arrays[1:], strict=True):
+            shared, cells = shared.union(more), cells.union(array)
+        shared = stored(shared.groupBy("suffix").agg(F.sum("n").alias("n")), "shared-suffixes")
+        return join_groups(cells, shared, ["suffix"]).drop("n")
 
 
 def _stretches(cells: DataFrame) -> DataFrame:
@@ -230,6 +235,13 @@ def _window_hashes(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(scan, "window bigint, place bigint")
 
 
+def _runs(places: str) -> Column:
+    """Runs of consecutive numbers in a sorted array: structs of ``begin`` and ``end``."""
+    at = F.col(places)
+    apart = lambda step: lambda x, i: F.coalesce(F.get(at, i + step) != x + step, F.lit(True))
+    return F.arrays_zip(F.filter(at, apart(-1)).alias("begin"), F.filter(at, apart(1)).alias("end"))
+
+
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, ranges in zip(texts, spans, strict=True):
@@ -257,7 +269,7 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
         F.count("*").alias("n"), F.min(F.struct("digest", "first", "last")).alias("place"),
         F.first("lead").alias("lead"), F.first("halves").alias("halves"))
     cells = stored(cells, "cells")
-    whole = places.join(cells.where("n > 1").select("suffix", "cell"), ["suffix", "cell"], "left_semi")
+    whole = join_groups(places, cells.where("n > 1").select("suffix", "cell", "n"), ["suffix", "cell"])
     stretches = _stretches(cells)
     by_text = stretches.groupBy("digest").agg(F.collect_list(F.struct("no", "first", "last")).alias("stretches"))
     needed = stored(whole.select("digest").union(stretches.select("digest")).distinct(), "texts-with-repeats")
@@ -267,7 +279,9 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     repeated = (windows.withColumn("n", F.count("*").over(Window.partitionBy("window"))).where("n > 1")
                 .select(F.shiftright("place", 9).alias("no"), F.col("place").bitwiseAND(F.lit(511)).cast("int").alias("at"))
                 .join(stretches.where("single").select("no", "digest", "first"), "no")
-                .select("digest", (F.col("first") + F.col("at")).alias("first")).withColumn("last", F.col("first")))
+                .groupBy("no", "digest", "first").agg(F.array_sort(F.collect_list("at")).alias("at"))
+                .select("digest", "first", F.explode(_runs("at")).alias("run"))
+                .select("digest", (F.col("first") + F.col("run.begin")).alias("first"), (F.col("first") + F.col("run.end")).alias("last")))
     spans = (whole.select("digest", "first", "last").union(repeated).distinct().groupBy("digest")
              .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     cut = F.pandas_udf(_cut, "n_removed bigint, n_spans bigint, kept binary")
