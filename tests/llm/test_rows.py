@@ -123,6 +123,19 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
         assert got == [(k + 1, i, scores[i]) for k, i in enumerate(best)]
 
 
+def test_top_k_scores_long_vectors_exactly(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 150)
+    # Whole components of about 2**28: their products need more digits than a double has.
+    points = np.random.default_rng(5).integers(-2**28, 2**28, (400, 8))
+    vectors = spark.createDataFrame([(i, p) for i, p in enumerate(points.astype(float).tolist())], "vec_id BIGINT, v ARRAY<DOUBLE>")
+    found = vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5).collect()
+    for query in range(0, 400, 50):
+        scores = points @ points[query]
+        best = [i for i in np.lexsort((np.arange(400), -scores)) if i != query][:5]
+        got = sorted((r["rank"], r.vec_id, r.score) for r in found if r.query_id == query)
+        assert got == [(k + 1, i, scores[i]) for k, i in enumerate(best)]
+
+
 def test_toxicity_learns_from_labels(spark):
     # Invented words; "grumbo" and its forms mark the texts labelled as toxic.
     pick = random.Random(6)
