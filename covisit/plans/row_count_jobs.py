@@ -15,6 +15,11 @@ from covisit.operators import similarity as S
 from covisit.operators.covisit import reader_pairs
 from covisit.plans.similarity_jobs import views
 
+# Readers with more views are split over several tasks, each of which makes about the square of this many rows.
+BUSY_READER_VIEWS = 2_000
+# Views of one document by one reader that are kept together.
+VIEWS_PER_PART = 100
+
 _ROW_COUNTS = """
 WITH r AS (SELECT document_id, user_id FROM doc_views WHERE document_id IS NOT NULL),
 t AS (SELECT document_id, count(*) AS n FROM r GROUP BY document_id),
@@ -92,9 +97,25 @@ def _reader_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("document_id", "user_id").agg(F.count(F.lit(1)).alias("m")))
 
 
+def _row_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views paired by reader, as ``user_id, doc_a, doc_b, m_a, m_b``: each row stands for m_a times m_b view pairs.
+
+    A reader's views of one document are counted in parts. So a reader who opens one document over and over is spread over
+    the join's grid like one who reads many.
+    """
+    seen = E.valid_views(views(spark, data_dir))
+    counted = seen.groupBy("document_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    size = F.lit(VIEWS_PER_PART)
+    parts = (counted.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(n - 1) div {VIEWS_PER_PART}"))))
+             .select("user_id", F.struct("document_id", "part").alias("views"),
+                     F.least(size, F.col("n") - F.col("part") * size).alias("m")))
+    pairs = reader_pairs(parts, doc_col="views", carry=["m"], relation=None, keep_user=True,
+                         hot_threshold=BUSY_READER_VIEWS, reader_rows=seen)
+    return pairs.select("user_id", F.col("doc_a.document_id").alias("doc_a"), F.col("doc_b.document_id").alias("doc_b"), "m_a", "m_b")
+
+
 def _expand(pairs: DataFrame) -> DataFrame:
-    # One output row per joined pair of view rows: m_a times m_b copies. They are made in two
-    # steps, so that no array is longer than one reader's views of one document.
+    # One output row per joined pair of view rows: m_a times m_b copies.
     for copies in ("m_a", "m_b"):
         pairs = pairs.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col(copies))))
     return pairs.select("user_id", "doc_a", "doc_b")
@@ -108,8 +129,7 @@ def covisit_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-visit rows in one orientation (first document id smaller)."""
-    rows = _reader_rows(spark, data_dir)
-    return _expand(reader_pairs(rows, carry=["m"], relation="<", keep_user=True))
+    return _expand(_row_pairs(spark, data_dir).where(F.col("doc_a") < F.col("doc_b")))
 
 
 def document_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:

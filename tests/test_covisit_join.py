@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from covisit.operators.edges import reader_pair_volume
 from covisit.operators import similarity as S
@@ -81,6 +82,29 @@ def test_covisit_rows_of_a_reader_with_many_repeats(spark, tmp_path):
     assert covisit_join(spark, str(tmp_path)).limit(5).count() == 5
 
 
+@pytest.mark.parametrize("name, rows", [("canonical_pairs", 300 * 100)])
+def test_covisit_rows_of_one_reader_come_from_several_tasks(spark, tmp_path, monkeypatch, name, rows):
+    from covisit.plans import row_count_jobs
+
+    monkeypatch.setattr(row_count_jobs, "BUSY_READER_VIEWS", 40, raising=False)
+    monkeypatch.setattr(row_count_jobs, "VIEWS_PER_PART", 5, raising=False)
+    # One made-up reader: 300 views of a document, and 100 of another.
+    seen = spark.range(400).selectExpr("0L AS batch_id", "if(id < 300, 1L, 2L) AS document_id", "'bot' AS user_id")
+    seen.write.parquet(str(tmp_path / "doc_views.parquet"))
+    # Plan these few rows like many: no broadcast, and no merging of small tasks.
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in large.items():
+        spark.conf.set(key, value)
+    try:
+        found = getattr(row_count_jobs, name)(spark, str(tmp_path))
+        per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key in large:
+            spark.conf.unset(key)
+    assert sum(per_task) == rows
+    assert max(per_task) < rows / 2
+
+
 def test_hot_readers_and_their_share_of_pairs(spark):
     rows = [(d, "hot") for d in (1, 2, 3, 4, 4)] + [(1, "b"), (2, "b"), (None, "b"), (5, None)]
     found = reader_pair_volume(views_df(spark, rows), threshold=2).collect()
