@@ -91,12 +91,6 @@ FROM s GROUP BY doc_a, doc_b
 """
 
 
-def _reader_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views per (document, reader): the co-visit join works on counts, not rows."""
-    return (E.valid_views(views(spark, data_dir))
-            .groupBy("document_id", "user_id").agg(F.count(F.lit(1)).alias("m")))
-
-
 def _row_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views paired by reader, as ``user_id, doc_a, doc_b, m_a, m_b``: each row stands for m_a times m_b view pairs.
 
@@ -123,8 +117,7 @@ def _expand(pairs: DataFrame) -> DataFrame:
 
 def covisit_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every view paired with every view of the same reader, self pairs included."""
-    rows = _reader_rows(spark, data_dir)
-    return _expand(reader_pairs(rows, carry=["m"], relation=None, keep_user=True))
+    return _expand(_row_pairs(spark, data_dir))
 
 
 def canonical_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def test_covisit_rows_of_a_reader_with_many_repeats(spark, tmp_path):
     assert covisit_join(spark, str(tmp_path)).limit(5).count() == 5
 
 
-@pytest.mark.parametrize("name, rows", [("canonical_pairs", 300 * 100)])
+@pytest.mark.parametrize("name, rows", [("canonical_pairs", 300 * 100), ("covisit_join", 400 * 400)])
 def test_covisit_rows_of_one_reader_come_from_several_tasks(spark, tmp_path, monkeypatch, name, rows):
     from covisit.plans import row_count_jobs
 
