@@ -105,6 +105,17 @@ def test_covisit_rows_of_one_reader_come_from_several_tasks(spark, tmp_path, mon
     assert max(per_task) < rows / 2
 
 
+def test_large_joins_get_more_tasks(spark, monkeypatch):
+    from covisit.operators import covisit
+
+    edges = views_df(spark, [(d, f"user_{u}") for u in range(50) for d in range(u, u + 10)])
+    plain = reader_pairs(edges)
+    monkeypatch.setattr(covisit, "PAIRS_PER_TASK", 100, raising=False)
+    dealt = reader_pairs(edges)
+    assert dealt.rdd.getNumPartitions() == 51
+    assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, plain.collect()))
+
+
 def test_hot_readers_and_their_share_of_pairs(spark):
     rows = [(d, "hot") for d in (1, 2, 3, 4, 4)] + [(1, "b"), (2, "b"), (None, "b"), (5, None)]
     found = reader_pair_volume(views_df(spark, rows), threshold=2).collect()
