@@ -40,8 +40,6 @@ PROPOSALS = {
     "phone": (r"(?<![0-9A-Za-z])(?<![0-9][.,])(?:\([0-9]{1,6}\)|[0-9])"
               r"(?:(?:\x20-\x20|[\x20.-])?(?:\([0-9]{1,6}\)|[0-9])){4,22}(?!,?[0-9A-Za-z])"),
 }
-# Certain spans of each kind that the trees learn from at most; all proposals are scored.
-MAX_TRAINING_SPANS = 2_000
 # Share of the examples above the threshold that must be right among those kept aside.
 MIN_PRECISION = 0.99
 
@@ -214,18 +212,16 @@ def _examples(spans: DataFrame) -> DataFrame:
                     (F.pmod(F.xxhash64("e"), F.lit(1 << 30)) / (1 << 30)).alias("mix")))
 
 
-def fit_selectors(spanned: DataFrame, max_spans: int = MAX_TRAINING_SPANS) -> dict[str, SpanSelector]:
-    """Learn from the certain spans in other forms; a kind without certain spans has no selector.
+def fit_selectors(spanned: DataFrame) -> dict[str, SpanSelector]:
+    """Learn from all certain spans in other forms; a kind without certain spans has no selector.
 
     A third of the examples only serves to find the threshold.
     """
     own = lambda k: F.transform(F.col("_certain")[k], lambda s: F.struct(F.lit(k).alias("kind"), s["found"].alias("found")))
     listed = F.concat(*map(own, KINDS))
     spans = stored(spanned.select(F.explode(listed).alias("s")).select("s.*").distinct(), "certain-spans")
-    held = {r["kind"]: r["count"] for r in spans.groupBy("kind").count().collect()}
-    share = F.coalesce(*[F.when(F.col("kind") == k, F.lit(max_spans / n)) for k, n in held.items()], F.lit(1.0))
-    sample = spans.where(F.pmod(F.xxhash64("found", F.lit(1)), F.lit(1 << 30)) / (1 << 30) < share)
-    rows = stored(_examples(sample).withColumn("features", array_to_vector("features")), "examples")
+    held = {r["kind"] for r in spans.select("kind").distinct().collect()}
+    rows = stored(_examples(spans).withColumn("features", array_to_vector("features")), "examples")
     return {k: s for k in PROPOSALS if k in held and (s := _fit(rows.where(F.col("kind") == k)))}
 
 

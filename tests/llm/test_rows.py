@@ -105,6 +105,17 @@ def test_rebalancing_moves_few_slots():
     assert set(sharding.rebalance(more, sizes, 9)) == set(range(9))
 
 
+def test_personal_data_is_learned_from_all_certain_spans(spark, monkeypatch):
+    used = []
+    examples = personal_data._examples
+    monkeypatch.setattr(personal_data, "_examples", lambda spans: used.append(spans.count()) or examples(spans))
+    monkeypatch.setattr(personal_data, "_fit", lambda rows: None)
+    # Made-up addresses.
+    docs = spark.range(3000).selectExpr("concat('user', id, '@example.org') AS text")
+    personal_data.fit_selectors(personal_data.with_spans(docs))
+    assert used == [3000]
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 150)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 8)
