@@ -120,3 +120,12 @@ def test_hot_readers_and_their_share_of_pairs(spark):
     rows = [(d, "hot") for d in (1, 2, 3, 4, 4)] + [(1, "b"), (2, "b"), (None, "b"), (5, None)]
     found = reader_pair_volume(views_df(spark, rows), threshold=2).collect()
     assert [tuple(r) for r in found] == [("hot", 4, 6, 6 / 7)]
+
+
+def test_pairs_of_a_crawler_are_dealt_out_evenly(spark):
+    # One made-up reader of 3,000 documents, so 4.5 million pairs.
+    edges = spark.range(3000).selectExpr("id AS document_id", "'crawler' AS user_id")
+    found = reader_pairs(edges)
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 * 2999 // 2
+    assert max(per_task) <= 2_000_000
