@@ -97,7 +97,8 @@ def candidate_pair_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     The reader figures and the distinct-pair count are two aggregates; they
     are stacked and summed into one row rather than cross-joined.
     """
-    edges = E.distinct_edges(views(spark, data_dir))
+    v = views(spark, data_dir)
+    edges = E.distinct_edges(v)
     k = E.reader_degrees(edges)
     pairs_of = (F.col("documents") * (F.col("documents") - 1) / 2).cast("long")
     readers = k.agg(F.count(F.lit(1)).alias("readers"),
@@ -105,7 +106,7 @@ def candidate_pair_volume(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.sum(pairs_of).alias("candidate_pairs"),
                     F.lit(None).cast("long").alias("distinct_pairs"),
                     F.max(pairs_of).alias("max_reader_pairs"))
-    distinct = pair_overlaps(edges).agg(F.count(F.lit(1)).alias("distinct_pairs"))
+    distinct = pair_overlaps(edges, reader_rows=E.valid_views(v)).agg(F.count(F.lit(1)).alias("distinct_pairs"))
     stacked = readers.unionByName(distinct, allowMissingColumns=True)
     return stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c)
                          for c in ("readers", "edges", "candidate_pairs", "distinct_pairs",
