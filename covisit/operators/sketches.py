@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from covisit.operators.covisit import reader_pairs
 from covisit.operators.edges import valid_views
+from covisit.operators.similarity import attach_totals, pair_overlaps
 from covisit.sources.snapshots import checkpoint_base
 
 # Default sketch size: estimates have a standard error of at most 0.5 / sqrt(k).
@@ -87,11 +88,25 @@ def _estimate(candidates: DataFrame, arrays: DataFrame) -> DataFrame:
 
 
 def approx_pair_scores(views: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
-    """Estimated Jaccard of every candidate pair: ``doc_a, doc_b, approx_jaccard``."""
-    entries = minhash_sketches(views, k)
-    candidates = (reader_pairs(entries, user_col="h", relation="<")
-                  .select("doc_a", "doc_b").distinct())
-    return _estimate(candidates, _sketch_arrays(entries, k))
+    """Estimated Jaccard of every candidate pair: ``doc_a, doc_b, approx_jaccard``.
+
+    A hash in both sketches is at or below both limits, so the join that finds the candidates also
+    counts their common readers. Of the sketch with the lower limit all hashes count; only the other one is
+    looked up, and no row of a pair carries a sketch from one shuffle to the next.
+    """
+    checkpoint_base(views.sparkSession)
+    entries = minhash_sketches(views, k).checkpoint()  # read by the join, its count of readers and the sketches
+    arrays = _sketch_arrays(entries, k)
+    limits = arrays.select("document_id", F.struct("tau", F.size("sketch").alias("n")).alias("limit"))
+    pairs = attach_totals(pair_overlaps(entries.withColumnRenamed("h", "user_id")), limits, "limit", names=("a", "b"))
+    a_is_lower = F.col("a.tau") < F.col("b.tau")
+    lower, higher = F.when(a_is_lower, F.col("a")).otherwise(F.col("b")), F.when(a_is_lower, F.col("b")).otherwise(F.col("a"))
+    pairs = pairs.select("doc_a", "doc_b", "in_common", lower.alias("lower"), higher.alias("higher"),
+                         F.when(a_is_lower, F.col("doc_b")).otherwise(F.col("doc_a")).alias("document_id"))
+    below = F.when(F.col("higher.tau") == F.col("lower.tau"), F.col("higher.n")).otherwise(
+        F.size(F.filter("sketch", lambda h: h <= F.col("lower.tau"))))
+    return pairs.join(arrays.select("document_id", "sketch"), "document_id").select(
+        "doc_a", "doc_b", (F.col("in_common") / (F.col("lower.n") + below - F.col("in_common"))).alias("approx_jaccard"))
 
 
 def band_keys(views: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -11,6 +12,7 @@ from covisit.plans import approx_jobs, similarity_jobs, view_stats_jobs
 
 from .conftest import views_df
 from .model import exact_jaccard
+from .test_plans import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +71,20 @@ def test_large_audiences_are_sampled_accurately(spark):
     assert all(abs(got[k] - want[k]) <= 0.1 for k in want)
 
 
+def test_no_sketch_is_shuffled_with_its_pairs(spark):
+    # Made-up views; the joins are shuffled as they are for a large catalogue.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(K.approx_pair_scores(views_df(spark, [(1, "a"), (2, "a"), (2, "b")])))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = re.findall(r"^\(\d+\) Exchange\nInput.*$", plan, re.MULTILINE)
+    of_pairs = [line for line in moved if "doc_b#" in line and "doc_a#" in line]
+    assert of_pairs
+    assert not any(re.search(r"\b(sketch|s_a|s_b)#", line) for line in of_pairs)
+
+
 def test_banding_finds_strong_pairs_and_skips_weak_ones(spark):
     # Made-up audiences: documents 1-4 share most readers, 10-40 share one reader each.
     rows = [(d, f"core-{i}") for d in (1, 2, 3, 4) for i in range(20)]
