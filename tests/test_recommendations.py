@@ -1,6 +1,7 @@
 """Recommendations, the evaluation of lists and the delivery audit against plain Python, on made-up views."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -12,6 +13,7 @@ from covisit.schemas import VIEW_DELIVERIES, VIEW_REQUESTS
 
 from .conftest import views_df
 from .model import exact_jaccard
+from .test_plans import plan_text
 
 
 def made_up_views(seed, readers=60, documents=80):
@@ -51,6 +53,12 @@ def test_recommendations_equal_a_full_search(spark, monkeypatch, block, k, share
     assert R.recommend(views_df(spark, [])).count() == 0
 
 
+def test_candidates_of_ordinary_readers_are_not_shuffled(spark):
+    plan = plan_text(R.recommend(views_df(spark, [(d, f"r{u}") for u in range(5) for d in range(u, u + 4)])))  # made-up views
+    moved = re.findall(r"^\(\d+\) Exchange\nInput.*$", plan, re.MULTILINE)
+    assert moved and not any("why#" in line or "max#" in line for line in moved)
+
+
 def test_evaluation_equals_a_plain_version(spark):
     pick = random.Random(3)
     landed = [(pick.randint(0, 30), d, u) for d, u in made_up_views(8)]
