@@ -129,3 +129,17 @@ def test_pairs_of_a_crawler_are_dealt_out_evenly(spark):
     per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 3000 * 2999 // 2
     assert max(per_task) <= 2_000_000
+
+
+def test_pairs_of_a_large_join_are_counted_in_more_tasks(spark, monkeypatch):
+    from covisit.operators import covisit, similarity
+
+    edges = views_df(spark, [(d, f"user_{u}") for u in range(50) for d in range(u, u + 10)])
+    plain = similarity.overlap_counts(edges).collect()
+    monkeypatch.setattr(covisit, "PAIRS_PER_TASK", 100)
+    dealt = similarity.overlap_counts(edges)
+    # The documents' totals come to the pairs, which stay where they were counted.
+    assert dealt.rdd.getNumPartitions() == 51
+    assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, plain))
+    monkeypatch.setattr(similarity, "MAX_BROADCAST_TOTALS", 0)
+    assert sorted(map(tuple, similarity.overlap_counts(edges).collect())) == sorted(map(tuple, plain))
