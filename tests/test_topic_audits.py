@@ -63,3 +63,15 @@ def test_late_records_across_chunks(spark, chunk):
     got = {(r["partition"], r["offset"], round(r["lag_seconds"], 6))
            for r in T.out_of_order_records(df, chunk=chunk).collect()}
     assert got == model_late(rows)
+
+
+def test_restart_scores_decode_the_topic_once(spark, tmp_path):
+    from covisit.plans.topic_jobs import restart_replay_scores
+
+    # Made-up messages: two readers of both documents, one dump copy and one message that does not decode.
+    values = ["1;ann", "2;ann", "1;bob", "2;bob", "1;eve", "junk"]
+    rows = [("view_doc", 0, offset, BASE, "k", value) for offset, value in enumerate(values)]
+    spark.createDataFrame(rows + rows[:1], VIEW_MESSAGES).write.parquet(str(tmp_path / "view_messages.parquet"))
+    scores = restart_replay_scores(spark, str(tmp_path))
+    assert [tuple(r) for r in scores.collect()] == [(1, 2, 2 / 3)]
+    assert not any("view_messages" in file for file in scores.inputFiles())
