@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from covisit.operators import edges as E
 from covisit.operators import ranking as R
 from covisit.operators import similarity as S
-from covisit.operators.covisit import reader_pairs
+from covisit.operators.covisit import count_pairs
 from covisit.plans.similarity_jobs import SIMILAR_DOCUMENTS_SQL, views
 from covisit.sources.tables import read_table
 
@@ -69,8 +69,7 @@ def requested_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = E.distinct_edges(v)
     # Only the co-visits of requested documents are needed, not every pair.
     asked = edges.join(requests.select("document_id").distinct(), "document_id", "left_semi")
-    degrees = (reader_pairs(asked, edges, relation="!=", reader_rows=E.valid_views(v))
-               .select("doc_a", "doc_b").distinct()
+    degrees = (count_pairs(asked, edges, relation="!=", reader_rows=E.valid_views(v))
                .groupBy(F.col("doc_a").alias("document_id"))
                .agg(F.count(F.lit(1)).alias("neighbours")))
     demand = requests.groupBy("document_id").agg(
