@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covisit.operators.covisit import reader_pairs
+from covisit.operators.covisit import count_pairs, reader_pairs
 from covisit.operators.edges import distinct_edges
 from covisit.operators.similarity import audiences
 from covisit.operators.skew import join_groups
@@ -31,7 +31,8 @@ def also_read(views: DataFrame, min_readers: int = MIN_READERS,
     pair = ["doc_a", "doc_b"]
     edges = distinct_edges(views).checkpoint()
     pairs = reader_pairs(edges, keep_user=True, hot_threshold=hot_threshold)
-    strong = pairs.groupBy(*pair).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_readers).checkpoint()
+    strong = (count_pairs(edges, hot_threshold=hot_threshold).withColumnRenamed("in_common", "n")
+              .where(F.col("n") >= min_readers).checkpoint())
     shared = join_groups(pairs, strong, pair).select("user_id", *pair).checkpoint()
     others = shared.select("user_id", "doc_a", F.col("doc_b").alias("doc_c"))
     triples = (shared.join(others, ["user_id", "doc_a"]).where("doc_b < doc_c")
